@@ -8,4 +8,13 @@ archive replay, the streaming consumer and the analytics over the history all
 share one decoding and one set of rules.
 """
 
-__all__ = ["schema"]
+import sys
+
+try:
+    # Functions handed to executors (pandas group functions, batch sinks) are
+    # shipped by value, so executors need not have the package installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -13,8 +13,11 @@ WINDOW_MS = 86_400_000
 
 
 def plain_decimal(d: Column) -> Column:
-    """A decimal(20,8) as plain text with exactly 8 fraction digits, no exponent."""
-    return F.when(d.isNotNull(), F.format_string("%.8f", d))
+    """A decimal(20,8) as plain text with exactly 8 fraction digits, no exponent.
+
+    Spark casts decimals to plain strings that keep the column's scale.
+    """
+    return d.cast("decimal(20,8)").cast("string")
 
 
 def ticker_json(history_row_cols: dict[str, Column] | None = None) -> Column:

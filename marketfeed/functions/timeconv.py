@@ -71,3 +71,18 @@ def utc_instant(value) -> Column:
 def ntz_epoch_ms(ntz: Column) -> Column:
     """Epoch milliseconds of a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_diff("MILLISECOND", _epoch_ntz(), ntz)
+
+
+def floor_ntz(ntz: Column, unit: str, step: int = 1) -> Column:
+    """Floor a ``timestamp_ntz`` to a multiple of ``step`` units since the epoch.
+
+    ``unit`` is HOUR, MINUTE, SECOND or DAY; the result stays ``timestamp_ntz``
+    (``date_trunc`` would turn it into a zoned ``timestamp``).
+    """
+    epoch = _epoch_ntz()
+    n = F.timestamp_diff(unit, epoch, ntz)
+    # timestamp_diff cuts toward zero; step back once for instants before the epoch
+    n = F.when(F.timestamp_add(unit, n, epoch) > ntz, n - 1).otherwise(n)
+    if step != 1:
+        n = n - F.pmod(n, F.lit(step))
+    return F.timestamp_add(unit, n, epoch)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.functions.decode import decode_messages
 from marketfeed.functions.symbols import normalize_symbol
+from marketfeed.functions.timeconv import floor_ntz
 from marketfeed.operators.selection import pick_per_group
 from marketfeed.operators.transforms import history_projection
 from marketfeed.schema import HISTORY_COLUMNS
@@ -69,7 +70,7 @@ def hourly_bars(tickers: DataFrame) -> DataFrame:
     close time going to the smaller last trade id, then the smaller price.
     """
     priced = tickers.where(F.col("last_price").isNotNull()).withColumn(
-        "hour", F.date_trunc("hour", F.col("close_time"))
+        "hour", floor_ntz(F.col("close_time"), "HOUR")
     )
     order = F.struct(F.col("close_time"), F.col("last_id"), F.col("last_price"))
     return priced.groupBy("symbol", "hour").agg(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketfeed.functions.timeconv import utc_instant
+from marketfeed.functions.timeconv import floor_ntz, utc_instant
 from marketfeed.operators.ranking import global_row_index, near_equal_tiles
 from marketfeed.operators.tickers import (
     daily_closes,
@@ -198,7 +198,7 @@ def symbol_activity_gaps(spark: SparkSession, tables: str, hours: float = 6.0) -
     a busy pair to one row per hour before the shuffle, and the ordered pass
     runs over at most one row per hour of the span.
     """
-    t = tickers(spark, tables).withColumn("_h", F.date_trunc("hour", F.col("close_time")))
+    t = tickers(spark, tables).withColumn("_h", floor_ntz(F.col("close_time"), "HOUR"))
     per_hour = t.groupBy("symbol", "_h").agg(
         F.min("close_time").alias("first"), F.max("close_time").alias("last")
     )
