@@ -65,12 +65,15 @@ def decode_messages(
         keep = [c for c in messages.columns if c != value]
     raw = F.col(value)
     text = payload_to_text(raw)
-    staged = messages.select(
-        *[F.col(c) for c in keep],
-        raw.alias("_value"),
+    # The parse runs inside a generator: filters on decoded fields cannot be
+    # pushed below it, so Catalyst never inlines (and repeats) the parse.
+    parsed = F.struct(
         F.is_valid_utf8(text).alias("_utf8"),
         F.from_json(text, wire_schema(CORRUPT_FIELD), PARSE_OPTIONS).alias("_r"),
     )
+    staged = messages.select(
+        *[F.col(c) for c in keep], raw.alias("_value"), F.inline(F.array(parsed))
+    )
     usable = F.coalesce(F.col("_utf8"), F.lit(False))
 
     def field(key: str) -> Column:

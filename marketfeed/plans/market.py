@@ -18,16 +18,17 @@ from marketfeed.operators.tickers import (
     usdq_volumes,
 )
 from marketfeed.sources import state
-from marketfeed.sources.tables import read_table
-from marketfeed.workspace import new_run_folder
+from marketfeed.sources.tables import read_columns, read_table
+from marketfeed.workspace import materialize, new_run_folder
 
 
 def tickers(spark: SparkSession, tables: str) -> DataFrame:
-    return topic_tickers(read_table(spark, tables, "ticker_messages").select("value"))
+    return topic_tickers(read_columns(spark, tables, "ticker_messages", "value"))
 
 
 def closes(spark: SparkSession, tables: str) -> DataFrame:
-    return daily_closes(tickers(spark, tables))
+    """Closing ticker per (symbol, day), materialised: most jobs read it several times."""
+    return materialize(daily_closes(tickers(spark, tables)))
 
 
 def pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,9 +120,9 @@ def daily_volume_in_usdq(spark: SparkSession, tables: str) -> DataFrame:
 def liquidity_tiers(spark: SparkSession, tables: str, tiers: int = 4) -> DataFrame:
     """Four liquidity tiers by average daily USDQ traded value, near-equal sizes."""
     v = usdq_daily(spark, tables)
-    per_symbol = v.groupBy("symbol").agg(
+    per_symbol = materialize(v.groupBy("symbol").agg(
         F.avg("usdq_volume").alias("avg_usdq_volume"), F.count(F.lit(1)).alias("days")
-    )
+    ))
     order = [F.col("avg_usdq_volume").desc(), F.col("symbol").asc()]
     indexed = global_row_index(per_symbol, order, "_i")
     total = per_symbol.select(F.count(F.lit(1))).scalar()
@@ -234,9 +235,9 @@ def first_day_after_listing(
     listed = pairs(spark, tables).where(
         (F.col("listed_at") >= utc_instant(listed_from)) & (F.col("listed_at") < utc_instant(listed_until))
     ).select("symbol", "listed_at")
-    t = tickers(spark, tables).where(F.col("last_price").isNotNull()).join(
+    t = materialize(tickers(spark, tables).where(F.col("last_price").isNotNull()).join(
         listed.select("symbol"), "symbol"
-    )
+    ))
     first = t.groupBy("symbol").agg(
         F.min(F.struct("close_time", "last_id", "last_price")).alias("_f")
     ).select("symbol", F.col("_f.close_time").alias("first_close_time"),
@@ -258,7 +259,7 @@ def first_day_after_listing(
 
 def triangular_cross_rate_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Direct B/USDQ close against B/V x V/USDQ, per hour where all three pairs have a bar."""
-    bars = hourly_bars(tickers(spark, tables)).select("symbol", "hour", "close")
+    bars = materialize(hourly_bars(tickers(spark, tables)).select("symbol", "hour", "close"))
     p = pairs(spark, tables).select("symbol", "base_asset", "quote_asset")
     # Triangles come from the listing alone: (B/USDQ, B/V, V/USDQ) symbols.
     direct = p.where(F.col("quote_asset") == "USDQ").select(

@@ -14,3 +14,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one split per core before per-record parsing.
+
+    A large table arrives in many file splits and is left alone; a table held
+    in fewer splits than the cluster has cores (one file with one row group)
+    is spread round-robin, so its JSON decoding does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_columns(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+    """The named columns of a table, spread over the cores for per-record work."""
+    df = read_table(spark, folder, name)
+    return spread(df.select(*columns) if columns else df)

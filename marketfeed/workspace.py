@@ -38,3 +38,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job``."""
     return os.path.join(shared_root(spark), "marketfeed", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write a small intermediate (daily closes, hourly bars, per-symbol stats)
+    to the shared checkpoint folder once, so the jobs that use it several
+    times do not decode the topic again for each use; it also cuts lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
