@@ -15,6 +15,21 @@ from marketfeed.sources.tables import read_table
 from marketfeed.workspace import shared_root
 
 
+# Reference SQL of the components job: reachability by recursive union.
+ASSET_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT base_asset AS asset FROM trading_pairs UNION SELECT quote_asset FROM trading_pairs
+), edges AS (
+  SELECT base_asset AS src, quote_asset AS dst FROM trading_pairs WHERE status = 'TRADING'
+  UNION SELECT quote_asset, base_asset FROM trading_pairs WHERE status = 'TRADING'
+), reach(asset, other) AS (
+  SELECT asset, asset FROM nodes
+  UNION SELECT r.asset, e.dst FROM reach r JOIN edges e ON r.other = e.src
+), comp AS (SELECT asset, min(other) AS component FROM reach GROUP BY asset)
+SELECT asset, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
+
 def _edges_both_ways(pairs: DataFrame) -> DataFrame:
     e = pairs.select(F.col("base_asset").alias("src"), F.col("quote_asset").alias("dst"))
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
