@@ -122,3 +122,18 @@ def test_ema_and_bollinger(spark, tables):
     # Breaks within 1e-9 of a band may go either way; every clear break must be found.
     for k, v in want_bb.items():
         assert got_bb.get(k) == v
+
+
+def test_topic_history_coverage(spark, tables):
+    t = plain_market.topic_tickers(tables)
+    hist = pd.read_parquet(f"{tables}/ticker_history.parquet")
+    hist = hist[hist.close_time.notna()]
+    keys = {(s.strip().upper(), c.to_pydatetime()) for s, c in zip(hist.symbol, hist.close_time)}
+    got = {r.day: r for r in history.topic_history_coverage(spark, tables).collect()}
+    for day, g in t.groupby(t.close_time.map(lambda x: x.date())):
+        loaded = sum((s, c) in keys for s, c in zip(g.symbol, g.close_time))
+        r = got[day]
+        assert (r.topic_tickers, r.loaded, r.missing) == (len(g), loaded, len(g) - loaded)
+    per_day = hist.groupby(hist.close_time.dt.date).size().to_dict()
+    for day, n in per_day.items():
+        assert got[day].history_rows == n
