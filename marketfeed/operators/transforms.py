@@ -2,7 +2,7 @@
 
 The consumer's chain, one projection each: trend flag, drop ``openTime``,
 epoch milliseconds to a whole-second timestamp, rename to snake case, hold the
-row to the table contract, and set aside rows without a symbol.  Catalyst
+row to the table schema, and set aside rows without a symbol.  Catalyst
 collapses the chain into a single projection after the parse.
 """
 
@@ -52,7 +52,7 @@ def to_history(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Da
 
 
 def conform(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Hold rows to the history table contract: column order and types."""
+    """Hold rows to the history table schema: column order and types."""
     schema = history_schema()
     cols = [F.col(c) for c in keep]
     cols += [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]

@@ -15,7 +15,7 @@ from marketfeed.sources.tables import read_table
 from marketfeed.workspace import shared_root
 
 
-# Reference SQL of the components job: reachability by recursive union.
+# SQL stating what the components job returns: reachability by recursive union.
 ASSET_COMPONENTS_SQL = """
 WITH RECURSIVE nodes AS (
   SELECT base_asset AS asset FROM trading_pairs UNION SELECT quote_asset FROM trading_pairs

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the same Parquet tables and comparing
+"""Running the SQL statement of a job's result in DuckDB over the same Parquet tables and comparing
 its rows with a Spark job's rows as multisets."""
 
 from __future__ import annotations
