@@ -294,3 +294,28 @@ def triangular_cross_rate_gaps(spark: SparkSession, tables: str) -> DataFrame:
 def daily_log_returns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Day-over-day log return of each pair's closing price."""
     return daily_log_returns(closes(spark, tables))
+
+
+def daily_vwap_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume-weighted average price per pair and close day.
+
+    Each distinct topic ticker contributes its 24-hour weighted average price
+    weighted by its 24-hour base volume; tickers missing either, or with zero
+    volume, are left out.  Sums run in exact decimals; only the final ratio is
+    a double (a decimal quotient would lose scale).
+    """
+    t = tickers(spark, tables).where(
+        F.col("weighted_avg_price").isNotNull() & F.col("volume").isNotNull() & (F.col("volume") > 0)
+    )
+    agg = t.groupBy("symbol", F.to_date("close_time").alias("day")).agg(
+        F.sum(F.col("weighted_avg_price") * F.col("volume")).alias("_pv"),
+        F.sum("volume").alias("_v"),
+        F.count(F.lit(1)).alias("tickers"),
+    )
+    return agg.select(
+        "symbol",
+        "day",
+        (F.col("_pv").cast("double") / F.col("_v").cast("double")).alias("vwap"),
+        F.col("_v").cast("decimal(38,8)").alias("volume"),
+        "tickers",
+    )

@@ -50,6 +50,8 @@ def topic_tickers(tables: str) -> pd.DataFrame:
             "price_change_percent": d["priceChangePercent"],
             "quote_volume": d["quoteVolume"],
             "bid_price": d["bidPrice"],
+            "weighted_avg_price": d["weightedAvgPrice"],
+            "volume": d["volume"],
             "ask_price": d["askPrice"],
         })
     return pd.DataFrame(rows)
