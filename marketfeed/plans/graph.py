@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.plans.market import closes
+from marketfeed.plans.registry import job
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import shared_root
 
@@ -58,6 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
 
 
+@job
 def asset_graph_components(spark: SparkSession, tables: str) -> DataFrame:
     """Connected components of assets linked by pairs whose status is TRADING."""
     pairs = read_table(spark, tables, "trading_pairs")
@@ -122,6 +124,7 @@ def shortest_path_values(edges: DataFrame, origin: str) -> DataFrame:
         frontier = reached
 
 
+@job
 def asset_usdq_valuation(spark: SparkSession, tables: str, day=None) -> DataFrame:
     """Every asset valued in USDQ on ``day`` over the fewest conversion hops."""
     if day is None:

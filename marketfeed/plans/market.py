@@ -17,6 +17,7 @@ from marketfeed.operators.tickers import (
     topic_tickers,
     usdq_volumes,
 )
+from marketfeed.plans.registry import job
 from marketfeed.sources import state
 from marketfeed.sources.tables import read_columns, read_table
 from marketfeed.workspace import materialize, new_run_folder
@@ -48,6 +49,7 @@ LATEST_COLUMNS = [
 ]
 
 
+@job
 def latest_ticker_per_symbol(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Current state: the newest ticker of every pair, upserted into a state table keyed by symbol."""
     latest = latest_per_symbol(tickers(spark, tables), LATEST_COLUMNS)
@@ -56,6 +58,7 @@ def latest_ticker_per_symbol(spark: SparkSession, tables: str, table: str | None
     return state.current(spark, table, ["symbol"]).select("symbol", *LATEST_COLUMNS, "updates")
 
 
+@job
 def daily_close_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair's closing ticker for every UTC day it traded."""
     return closes(spark, tables).select(
@@ -63,6 +66,7 @@ def daily_close_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def hourly_bars_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly open, high, low, close bars of the last price."""
     return hourly_bars(tickers(spark, tables)).select(
@@ -82,16 +86,19 @@ def _top_per_day(spark: SparkSession, tables: str, gainers: bool, n: int = 10) -
     )
 
 
+@job
 def top_gainers_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """The ten pairs with the largest 24-hour percentage gain at each day's close."""
     return _top_per_day(spark, tables, gainers=True)
 
 
+@job
 def top_losers_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """The ten pairs with the largest 24-hour percentage loss at each day's close."""
     return _top_per_day(spark, tables, gainers=False)
 
 
+@job
 def daily_quote_volume_by_quote_asset(spark: SparkSession, tables: str) -> DataFrame:
     """Daily traded value per quote asset, summed exactly from closing quote volumes."""
     c = closes(spark, tables)
@@ -109,6 +116,7 @@ def usdq_daily(spark: SparkSession, tables: str) -> DataFrame:
     return usdq_volumes(closes(spark, tables), pairs(spark, tables))
 
 
+@job
 def daily_volume_in_usdq(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair's daily traded value in USDQ, dense-ranked within the day."""
     v = usdq_daily(spark, tables)
@@ -117,6 +125,7 @@ def daily_volume_in_usdq(spark: SparkSession, tables: str) -> DataFrame:
                     F.dense_rank().over(w).cast("int").alias("rank"))
 
 
+@job
 def liquidity_tiers(spark: SparkSession, tables: str, tiers: int = 4) -> DataFrame:
     """Four liquidity tiers by average daily USDQ traded value, near-equal sizes."""
     v = usdq_daily(spark, tables)
@@ -144,6 +153,7 @@ def spreads(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def spread_stats_per_symbol_day(spark: SparkSession, tables: str) -> DataFrame:
     """Quotes, mean and max spread in basis points, and crossed quotes per pair and day."""
     return spreads(spark, tables).groupBy("symbol", "day").agg(
@@ -154,6 +164,7 @@ def spread_stats_per_symbol_day(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def daily_trade_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Trades per pair and day from the growth of the last trade id between daily closes."""
     c = closes(spark, tables).select("symbol", "day", "last_id")
@@ -165,6 +176,7 @@ def daily_trade_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def gap_filled_daily_close(spark: SparkSession, tables: str) -> DataFrame:
     """A complete daily close series per pair, carrying the last close over missing days."""
     c = closes(spark, tables).where(F.col("close_price") > 0).select("symbol", "day", "close_price")
@@ -191,6 +203,7 @@ def gap_filled_daily_close(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def symbol_activity_gaps(spark: SparkSession, tables: str, hours: float = 6.0) -> DataFrame:
     """Stretches of more than six hours in which a pair sent no ticker update.
 
@@ -212,6 +225,7 @@ def symbol_activity_gaps(spark: SparkSession, tables: str, hours: float = 6.0) -
     ).where(F.col("gap_hours") > hours)
 
 
+@job
 def inactive_listed_pairs(spark: SparkSession, tables: str, cutoff: str = "2025-03-02 00:00:00") -> DataFrame:
     """Pairs listed as TRADING whose newest ticker is older than ``cutoff``, or that never sent one."""
     t = tickers(spark, tables).groupBy("symbol").agg(
@@ -225,6 +239,7 @@ def inactive_listed_pairs(spark: SparkSession, tables: str, cutoff: str = "2025-
     ).select("symbol", "last_close_time", F.coalesce(F.col("updates"), F.lit(0)).cast("long").alias("updates"))
 
 
+@job
 def first_day_after_listing(
     spark: SparkSession,
     tables: str,
@@ -257,6 +272,7 @@ def first_day_after_listing(
                       ret.alias("return_24h"))
 
 
+@job
 def triangular_cross_rate_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Direct B/USDQ close against B/V x V/USDQ, per hour where all three pairs have a bar."""
     bars = materialize(hourly_bars(tickers(spark, tables)).select("symbol", "hour", "close"))
@@ -291,11 +307,13 @@ def triangular_cross_rate_gaps(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def daily_log_returns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Day-over-day log return of each pair's closing price."""
     return daily_log_returns(closes(spark, tables))
 
 
+@job
 def daily_vwap_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Volume-weighted average price per pair and close day.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.operators.tickers import daily_log_returns
 from marketfeed.plans.market import closes, usdq_daily
+from marketfeed.plans.registry import job
 from marketfeed.workspace import shared_root
 
 SPLIT_DAY = "2025-02-22"
@@ -76,6 +77,7 @@ def trend_examples(returns: DataFrame) -> DataFrame:
     )
 
 
+@job
 def next_day_trend_classifier(spark: SparkSession, tables: str, split_day: str = SPLIT_DAY) -> DataFrame:
     """Probability that each pair's next daily close is higher, scored on days from ``split_day``."""
     ex = trend_examples(daily_log_returns(closes(spark, tables)))
@@ -117,6 +119,7 @@ def volume_examples(volumes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def quote_volume_forecast(spark: SparkSession, tables: str, split_day: str = SPLIT_DAY) -> DataFrame:
     """Next-day log USDQ traded value per pair, scored on days from ``split_day``.
 
@@ -149,6 +152,7 @@ def quote_volume_forecast(spark: SparkSession, tables: str, split_day: str = SPL
     )
 
 
+@job
 def symbol_return_clusters(spark: SparkSession, tables: str, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of pairs by the shape of their standardised daily return series.
 
