@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.functions.decode import decode_messages
 from marketfeed.functions.timeconv import epoch_ms_to_timestamp
-from marketfeed.schema import DECIMAL_COLUMNS, HISTORY_COLUMNS, history_schema
+from marketfeed.schema import DECIMAL_COLUMNS, history_schema
 
 
 def trend_flag(price_change: Column) -> Column:
@@ -71,7 +71,3 @@ def messages_to_history(
     decoded = decode_messages(messages, keep=list(keep))
     accepted = to_history(decoded.where(F.col("symbol").isNotNull()), keep)
     return conform(accepted, keep)
-
-
-def history_columns() -> list[str]:
-    return list(HISTORY_COLUMNS)
