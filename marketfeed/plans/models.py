@@ -8,7 +8,6 @@ hold-out), never on the scored days.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
