@@ -1,6 +1,6 @@
 """Run one job from the command line, for ``spark-submit`` or a scheduler.
 
-    spark-submit --py-files marketfeed.zip -m marketfeed JOB TABLES [--out PATH] [--param k=v ...]
+    spark-submit --py-files marketfeed.zip marketfeed/__main__.py JOB TABLES [--out PATH] [--param k=v ...]
     python -m marketfeed JOB TABLES --out PATH
 
 ``TABLES`` is the folder holding the feed's Parquet tables.  The result is
