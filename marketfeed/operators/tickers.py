@@ -63,17 +63,17 @@ def daily_closes(tickers: DataFrame) -> DataFrame:
     return out.withColumnRenamed("last_price", "close_price")
 
 
-def hourly_bars(tickers: DataFrame) -> DataFrame:
-    """Open, high, low, close of the last price per (symbol, hour).
+def price_bars(tickers: DataFrame, bucket, name: str) -> DataFrame:
+    """Open, high, low, close of the last price per (symbol, ``bucket``).
 
-    Open is the earliest ticker of the hour and close the latest, ties at equal
-    close time going to the smaller last trade id, then the smaller price.
+    Open is the earliest ticker of the bucket and close the latest, ties at
+    equal close time going to the smaller last trade id, then the smaller
+    price.  The struct min and max aggregate map-side, so a busy pair is one
+    row per task and bucket before the shuffle.
     """
-    priced = tickers.where(F.col("last_price").isNotNull()).withColumn(
-        "hour", floor_ntz(F.col("close_time"), "HOUR")
-    )
+    priced = tickers.where(F.col("last_price").isNotNull()).withColumn(name, bucket)
     order = F.struct(F.col("close_time"), F.col("last_id"), F.col("last_price"))
-    return priced.groupBy("symbol", "hour").agg(
+    return priced.groupBy("symbol", name).agg(
         F.min(order)["last_price"].alias("open"),
         F.max("last_price").alias("high"),
         F.min("last_price").alias("low"),
@@ -82,6 +82,16 @@ def hourly_bars(tickers: DataFrame) -> DataFrame:
     )
 
 
+def hourly_bars(tickers: DataFrame) -> DataFrame:
+    """Hourly bars of the last price, per (symbol, hour)."""
+    return price_bars(tickers, floor_ntz(F.col("close_time"), "HOUR"), "hour")
+
+
+def daily_bars(tickers: DataFrame) -> DataFrame:
+    """Daily bars of the last price, per (symbol, UTC close day)."""
+    return price_bars(tickers, F.to_date(F.col("close_time")), "day")
+
+
 def daily_log_returns(closes: DataFrame) -> DataFrame:
     """Day-over-day log return of positive closes; a missing day breaks the chain."""
     positive = closes.where(F.col("close_price") > 0).select("symbol", "day", "close_price")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketfeed.functions.timeconv import floor_ntz, utc_instant
 from marketfeed.operators.ranking import global_row_index, near_equal_tiles
 from marketfeed.operators.tickers import (
+    daily_bars,
     daily_closes,
     daily_log_returns,
     hourly_bars,
@@ -74,6 +75,12 @@ def hourly_bars_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
+def daily_bars_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily open, high, low, close bars of the last price, with the day's ticker count."""
+    return daily_bars(tickers(spark, tables)).select("symbol", "day", "open", "high", "low", "close", "updates")
+
+
 def _top_per_day(spark: SparkSession, tables: str, gainers: bool, n: int = 10) -> DataFrame:
     c = closes(spark, tables).where(F.col("price_change_percent").isNotNull())
     pct = F.col("price_change_percent")
