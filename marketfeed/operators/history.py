@@ -23,7 +23,13 @@ def consistency_rules() -> list[tuple[str, Column]]:
     no_trades = (c("first_id") == -1) & (c("last_id") == -1) & (c("count") == 0)
     return [
         ("high_below_low", c("high_price") < c("low_price")),
-        ("last_outside_range", (c("last_price") < c("low_price")) | (c("last_price") > c("high_price"))),
+        (
+            "last_outside_range",
+            c("last_price").isNotNull()
+            & c("low_price").isNotNull()
+            & c("high_price").isNotNull()
+            & ((c("last_price") < c("low_price")) | (c("last_price") > c("high_price"))),
+        ),
         ("crossed_quote", c("bid_price") > c("ask_price")),
         ("change_mismatch", c("price_change") != c("last_price") - c("open_price")),
         ("count_mismatch", (c("count") != c("last_id") - c("first_id") + 1) & ~no_trades),
