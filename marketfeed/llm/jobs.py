@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfeed.llm import quality, url_rules, warc
+from marketfeed.llm import decontamination, language, near_duplicates, packing, quality, repeats, url_rules, warc
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
@@ -32,3 +34,48 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     warc.write_archives(read_table(spark, tables, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fold(key: str, folds: int) -> Column:
+    """A key's part of the data, for keeping rows out of what a model learns from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's predicted language; the third of four folds is held out of the learning."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = language.learn_languages(docs.where("not held_out"))
+    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, tables, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "longest")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicates(read_table(spark, tables, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences.
+
+    ``tokenizer`` is a tokenizer's JSON file; without it, the one in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, tables, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that the corpus holds twice or more."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
