@@ -129,16 +129,9 @@ def passage_finder(tests: Broadcast):
     return find
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
-                            item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add to every document where it holds passages of benchmark items.
-
-    A passage is any ``window`` successive words of an item, or the whole of a shorter item.
-    Columns: ``n_words``; ``spans``, the runs of words that passages cover, as start and length;
-    ``items``, the ids of the items as sorted strings without repeats; ``longest``, the words of
-    the longest verbatim match. A null text has no words. Items without an id or a word are left
-    out; rows with one id are one item. Columns of the input with these names are replaced.
-    """
+def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
+                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Add ``_found``, what passages of ``window`` words each document holds, one part of the benchmark after the other."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BENCHMARK_BYTES
@@ -148,7 +141,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         tests = spark.sparkContext.broadcast(BenchmarkSuffixes([(r[0], r[1]) for r in rows], window))
         docs = docs.withColumn("_found", passage_finder(tests)(F.col(text).cast("binary"), "_found"))
-    return docs.withColumns({name: F.col(f"_found.{name}") for name in ("n_words", "spans", "items", "longest")}).drop("_found")
+    return docs
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Add to every document where it holds passages of benchmark items.
+
+    Options are those of ``with_passages``. A passage is any ``window`` successive words of an item, or the whole of a shorter item.
+    Columns: ``n_words``; ``spans``, the runs of words that passages cover, as start and length;
+    ``items``, the ids of the items as sorted strings without repeats; ``longest``, the words of
+    the longest verbatim match. A null text has no words. Items without an id or a word are left
+    out; rows with one id are one item. Columns of the input with these names are replaced.
+    """
+    found = with_passages(docs, benchmark, **options)
+    return found.withColumns({name: F.col(f"_found.{name}") for name in ("n_words", "spans", "items", "longest")}).drop("_found")
 
 
 def search_documents(tests: BenchmarkSuffixes, texts: list[bytes | None], before: pd.DataFrame | None = None) -> list[tuple]:
@@ -194,5 +200,4 @@ def search_documents(tests: BenchmarkSuffixes, texts: list[bytes | None], before
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no passage of the benchmark, with their own columns."""
-    found = find_benchmark_passages(docs.withColumn("_row", F.struct(*docs.columns)), benchmark, **options)
-    return found.where(F.size("items") == 0).select("_row.*")
+    return with_passages(docs, benchmark, **options).where(F.size("_found.items") == 0).drop("_found")

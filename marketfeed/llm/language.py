@@ -48,14 +48,14 @@ def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 20.0, steps: int = 15
 
     Both classes weigh the same in all, and Nesterov's method does the minimising.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), y.astype(np.float32)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 1 / (1 + 4 * cost)
+    rate = np.float32(1 / (1 + 4 * cost))
     for step in range(steps):
         gap = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (ahead - 2 * cost * ((share * y * gap) @ x))
-        w, ahead = new, new + step / (step + 3) * (new - w)
+        new = ahead - rate * (ahead - np.float32(2 * cost) * ((share * y * gap) @ x))
+        w, ahead = new, new + np.float32(step / (step + 3)) * (new - w)
     return w
 
 
