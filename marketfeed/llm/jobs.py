@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfeed.llm import decontamination, language, near_duplicates, packing, quality, repeats, url_rules, warc
+from marketfeed.llm import decontamination, language, near_duplicates, packing, quality, quotations, repeats, toxicity, url_rules, warc
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
@@ -79,3 +79,17 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, 400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity; the first of five folds is held out of the learning."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def linked_messages(messages: DataFrame) -> DataFrame:
+    """Every message's place in its conversation, and its text without quotations."""
+    return quotations.link_quotations(messages).select("conversation_id", "place", "message_id", "parent_id", "role", "own_text")
