@@ -137,6 +137,21 @@ def maximal_repeats(array: EnhancedSuffixArray) -> Iterator[tuple[int, int, int]
                     stack.append([shared, first, byte])
 
 
+def may_repeat(texts: list[bytes], length: int) -> np.ndarray:
+    """Which texts hold a passage whose hash occurs twice; the others need no sorting."""
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    inside = np.repeat(ends, sizes) - np.arange(ends[-1]) >= length
+    starts = np.flatnonzero(inside)
+    found = np.zeros(len(texts), bool)
+    if len(starts):
+        hashes = rolling_hashes(np.frombuffer(b"".join(texts), np.uint8), length)[starts]
+        order = np.argsort(hashes)
+        twin = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+        found[np.searchsorted(ends, starts[order[np.concatenate([twin, twin + 1])]], "right")] = True
+    return found
+
+
 def repeated_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each text the runs of bytes, as start and end, that repeats among all of them cover."""
     sizes = np.array([len(t) for t in texts])
@@ -193,7 +208,8 @@ def runs_in_groups(extent_texts: DataFrame, length: int) -> DataFrame:
 
         def search() -> pd.DataFrame:
             rows = pd.concat(held)
-            runs = repeated_runs(rows["data"].tolist(), length)
+            rows = rows[may_repeat(rows["data"].tolist(), length)]
+            runs = repeated_runs(rows["data"].tolist(), length) if len(rows) else []
             return pd.DataFrame([(i, s + a, s + b) for i, s, found in zip(rows["id"], rows["start"], runs) for a, b in found],
                                 columns=["id", "start", "end"])
 

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketfeed.llm import repeats
-from marketfeed.llm.repeats import EnhancedSuffixArray, extents, maximal_repeats, remove_repeats, repeated_runs
+from marketfeed.llm.repeats import EnhancedSuffixArray, extents, maximal_repeats, may_repeat, remove_repeats, repeated_runs
 
 
 def plain(texts, length):
@@ -30,7 +30,9 @@ def test_runs_match_all_pairs(texts, length):
     for covered, runs in zip(got, repeated_runs(texts, length)):
         for a, b in runs:
             covered[a:b] = True
-    assert [g.tolist() for g in got] == [w.tolist() for w in plain(texts, length)]
+    want = plain(texts, length)
+    assert [g.tolist() for g in got] == [w.tolist() for w in want]
+    assert may_repeat(texts, length).tolist() == [bool(w.any()) for w in want]
 
 
 def test_repeats_come_with_all_places():
