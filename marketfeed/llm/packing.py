@@ -26,17 +26,18 @@ QUERY_TOKENS = 24
 #: BM25's saturation of repeated tokens, and how much a document's length counts.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
-#: Texts with such a character may hold special tokens, or white space that only str.split() sees.
-UNUSUAL = re.compile(r"<\||[\x1c-\x1f]")
+REMEMBERED_WORDS = 1_000_000
+#: Characters that are white space to str.split() alone.
+CONTROL = re.compile(r"[\x1c-\x1f]")
+ALNUM = frozenset("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 TAIL = "!\"#$%&()*+,-./:;=?@[]^_`{|}~'"
 
 
 class WordTokenizer:
     """A tokenizer that drops white space, run once for each distinct word instead of each word.
 
-    The ids are those that the tokenizer gives for whole texts. Texts that this can't be said of go
-    through it whole, and so does every text if the tokenizer treats words by their neighbours.
+    The ids are those that the tokenizer gives for whole texts. Texts that this can't be said of, as
+    they may hold special tokens, go through it whole, and so does every text if the tokenizer treats words by their neighbours.
     """
 
     def __init__(self, path: str):
@@ -46,38 +47,37 @@ class WordTokenizer:
         sample = ["Some words, it's 2024:", "naïve", "--x"]
         self.by_word = bool(special) and self.whole(" \n".join(sample)) == b"".join(map(self.whole, sample))
         self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Remember the ids of these words. A word's end of ASCII signs is a token run of its own."""
-        cut = {}
-        for word in words:
-            stem = word.rstrip(TAIL)
-            if not stem or not (stem[-1].isascii() and stem[-1].isalnum()):
-                stem = word
-            cut[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
-        new = list({part for parts in cut.values() for part in parts if part and part not in self.stems})
-        if new:
-            ids = np.array(self.tokenizer.encode(self.end.join(new), add_special_tokens=False).ids, "<u4")
-            for part, own in zip(new, np.split(ids, np.flatnonzero(ids == self.end_id))):
-                self.stems[part] = (own[1:] if len(own) and own[0] == self.end_id else own).tobytes()
-        self.stems[""] = b""
-        for word, (stem, tail) in cut.items():
-            self.words[word] = self.stems[stem] + self.stems[tail]
+        stems = [w.rstrip(TAIL) for w in words]
+        # Only behind an ASCII letter or digit do signs surely begin a new run.
+        stems = [s if s and s[-1] in ALNUM else w for s, w in zip(stems, words)]
+        tails = [w[len(s) :] for s, w in zip(stems, words)]
+        stems = [s.lower() if s.isascii() else s for s in stems]
+        known = self.stems
+        if new := [part for part in {*stems, *tails} if part not in known]:
+            ids = np.array(self.tokenizer.encode_batch_fast([self.end.join(new)], add_special_tokens=False)[0].ids, "<u4")
+            data, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.end_id)).tolist()
+            known.update(zip(new, map(data.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
+        self.words.update(zip(words, [known[s] + known[t] if t else known[s] for s, t in zip(stems, tails)]))
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text with ``end`` after them; a null text counts as empty."""
         last = np.array([end], "<u4").tobytes()
-        usual = [t.split() if t and self.by_word and not UNUSUAL.search(t) else None for t in texts]
+        usual = [t.split() if t and self.by_word and not ("<|" in t or CONTROL.search(t)) else None for t in texts]
         out = []
         for start in range(0, len(texts), 256):
             group = usual[start : start + 256]
             if len(self.words) > REMEMBERED_WORDS:
-                self.words, self.stems = {}, {}
-            self.learn({w for words in group if words for w in words}.difference(self.words))
+                self.words = {}
+            if len(self.stems) > REMEMBERED_WORDS:
+                self.stems = {"": b""}
+            self.learn([w for w in set().union(*filter(None, group)) if w not in self.words])
             for text, words in zip(texts[start : start + 256], group):
                 ids = self.whole(text or "") if words is None else b"".join(map(self.words.__getitem__, words))
                 out.append(np.frombuffer(ids + last, "<u4"))
