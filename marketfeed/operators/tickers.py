@@ -1,9 +1,9 @@
 """Ticker-level views of the topic: distinct tickers, daily closes, hourly bars.
 
-Every analytic job starts from the same "topic tickers": each distinct payload
-once (republished byte-identical copies count once), decoded by the consumer's
-rules, with a close time and a canonical symbol.  Copies are recognised by the
-SHA-256 of their bytes, so the de-duplicating shuffle carries 64 hex characters
+Every analytic job starts from the same "topic tickers": payloads decoded by the
+consumer's rules, with a close time and a canonical symbol.  Jobs that count or
+average tickers take republished byte-identical copies once.  Copies are recognised
+by the SHA-256 of their bytes, so the de-duplicating shuffle carries 64 hex characters
 and the decoded columns instead of the raw payload, and its hash keys are
 uniform even when one pair dominates the feed.
 """
@@ -18,7 +18,6 @@ from marketfeed.functions.symbols import normalize_symbol
 from marketfeed.functions.timeconv import floor_ntz
 from marketfeed.operators.selection import pick_per_group
 from marketfeed.operators.transforms import history_projection
-from marketfeed.schema import HISTORY_COLUMNS
 
 # Tie-break of "the newest ticker": close time, then last trade id, then last
 # price, greatest first with NULLs last.
@@ -31,8 +30,17 @@ def decoded_history(messages: DataFrame, keep: list[str] | tuple[str, ...] = ())
     return decoded.select(*history_projection(keep))
 
 
-def topic_tickers(messages: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Distinct payloads decoded to history rows with a close time, symbol normalised."""
+def topic_tickers(messages: DataFrame, keep: list[str] | tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
+    """Payloads decoded to history rows with a close time, symbol normalised.
+
+    ``distinct`` takes each payload once, which shuffles every record. Results
+    that only pick the least or greatest row of a group don't change with
+    copies and do without.
+    """
+    if not distinct:
+        rows = decoded_history(messages.select(*keep, "value"), keep=list(keep))
+        rows = rows.where(F.col("symbol").isNotNull() & F.col("close_time").isNotNull())
+        return rows.withColumn("symbol", normalize_symbol(F.col("symbol")))
     with_digest = messages.select(
         *keep, F.sha2(F.col("value"), 256).alias("digest"), F.col("value")
     )
@@ -149,7 +157,3 @@ def usdq_volumes(closes: DataFrame, pairs: DataFrame) -> DataFrame:
         "quote_asset",
         (F.col("quote_volume") * F.col("rate")).cast("double").alias("usdq_volume"),
     )
-
-
-def history_rows(df: DataFrame) -> DataFrame:
-    return df.select(*HISTORY_COLUMNS)

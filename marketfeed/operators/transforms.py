@@ -21,16 +21,6 @@ def trend_flag(price_change: Column) -> Column:
     return F.coalesce(price_change > 0, F.lit(False))
 
 
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.drop(*names)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename in one projection; names not in the frame are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns and k != v}
-    return df.withColumnsRenamed(present) if present else df
-
-
 def history_projection(keep: list[str] | tuple[str, ...] = ()) -> list[Column]:
     """Columns of a decoded frame -> the 21 history columns (plus ``keep``)."""
     cols = [F.col(c) for c in keep]
@@ -59,11 +49,6 @@ def conform(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def require_symbol(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split into (accepted, rejected): a row without a symbol never enters the table."""
-    return df.where(F.col("symbol").isNotNull()), df.where(F.col("symbol").isNull())
-
-
 def messages_to_history(
     messages: DataFrame, keep: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:

@@ -74,15 +74,14 @@ def asset_graph_components(spark: SparkSession, tables: str) -> DataFrame:
     return comp.join(sizes, "component").select("asset", "component", "component_size")
 
 
-def valuation_edges(spark: SparkSession, tables: str, day) -> DataFrame:
+def valuation_edges(closes: DataFrame, listed: DataFrame, day) -> DataFrame:
     """Directed conversion edges of day ``day``: ``rate`` multiplies a value in ``src``.
 
     A listed pair B/Q closing at c says 1 B = c Q: walking from Q to B
     multiplies by c, from B to Q by 1/c.
     """
-    listed = read_table(spark, tables, "trading_pairs").select("symbol", "base_asset", "quote_asset")
-    c = closes(spark, tables).where((F.col("day") == F.lit(day).cast("date")) & (F.col("close_price") > 0))
-    priced = c.join(listed, "symbol").select(
+    c = closes.where((F.col("day") == F.lit(day).cast("date")) & (F.col("close_price") > 0))
+    priced = c.join(listed.select("symbol", "base_asset", "quote_asset"), "symbol").select(
         "symbol", "base_asset", "quote_asset", F.col("close_price").cast("double").alias("c")
     )
     forward = priced.select(
@@ -127,9 +126,10 @@ def shortest_path_values(edges: DataFrame, origin: str) -> DataFrame:
 @job
 def asset_usdq_valuation(spark: SparkSession, tables: str, day=None) -> DataFrame:
     """Every asset valued in USDQ on ``day`` over the fewest conversion hops."""
+    daily = closes(spark, tables)
     if day is None:
-        day = closes(spark, tables).select(F.max("day")).first()[0]
-    walked = shortest_path_values(valuation_edges(spark, tables, day), "USDQ")
+        day = daily.select(F.max("day")).first()[0]
+    walked = shortest_path_values(valuation_edges(daily, read_table(spark, tables, "trading_pairs"), day), "USDQ")
     return walked.select(
         "asset", F.col("hops").cast("int"), F.col("paths").cast("long"),
         (F.col("total") / F.col("paths")).alias("value_usdq"),

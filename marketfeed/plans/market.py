@@ -24,13 +24,13 @@ from marketfeed.sources.tables import read_columns, read_table
 from marketfeed.workspace import materialize, new_run_folder
 
 
-def tickers(spark: SparkSession, tables: str) -> DataFrame:
-    return topic_tickers(read_columns(spark, tables, "ticker_messages", "value"))
+def tickers(spark: SparkSession, tables: str, distinct: bool = True) -> DataFrame:
+    return topic_tickers(read_columns(spark, tables, "ticker_messages", "value"), distinct=distinct)
 
 
 def closes(spark: SparkSession, tables: str) -> DataFrame:
     """Closing ticker per (symbol, day), materialised: most jobs read it several times."""
-    return materialize(daily_closes(tickers(spark, tables)))
+    return materialize(daily_closes(tickers(spark, tables, distinct=False)).drop("updates"))
 
 
 def pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,7 +62,7 @@ def latest_ticker_per_symbol(spark: SparkSession, tables: str, table: str | None
 @job
 def daily_close_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair's closing ticker for every UTC day it traded."""
-    return closes(spark, tables).select(
+    return daily_closes(tickers(spark, tables)).select(
         "symbol", "day", "close_time", "close_price", "quote_volume", "updates"
     )
 
@@ -219,7 +219,7 @@ def symbol_activity_gaps(spark: SparkSession, tables: str, hours: float = 6.0) -
     a busy pair to one row per hour before the shuffle, and the ordered pass
     runs over at most one row per hour of the span.
     """
-    t = tickers(spark, tables).withColumn("_h", floor_ntz(F.col("close_time"), "HOUR"))
+    t = tickers(spark, tables, distinct=False).withColumn("_h", floor_ntz(F.col("close_time"), "HOUR"))
     per_hour = t.groupBy("symbol", "_h").agg(
         F.min("close_time").alias("first"), F.max("close_time").alias("last")
     )
@@ -257,9 +257,9 @@ def first_day_after_listing(
     listed = pairs(spark, tables).where(
         (F.col("listed_at") >= utc_instant(listed_from)) & (F.col("listed_at") < utc_instant(listed_until))
     ).select("symbol", "listed_at")
-    t = materialize(tickers(spark, tables).where(F.col("last_price").isNotNull()).join(
+    t = tickers(spark, tables, distinct=False).where(F.col("last_price").isNotNull()).join(
         listed.select("symbol"), "symbol"
-    ))
+    ).select("symbol", "close_time", "last_id", "last_price")
     first = t.groupBy("symbol").agg(
         F.min(F.struct("close_time", "last_id", "last_price")).alias("_f")
     ).select("symbol", F.col("_f.close_time").alias("first_close_time"),
@@ -282,7 +282,7 @@ def first_day_after_listing(
 @job
 def triangular_cross_rate_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Direct B/USDQ close against B/V x V/USDQ, per hour where all three pairs have a bar."""
-    bars = materialize(hourly_bars(tickers(spark, tables)).select("symbol", "hour", "close"))
+    bars = materialize(hourly_bars(tickers(spark, tables, distinct=False)).select("symbol", "hour", "close"))
     p = pairs(spark, tables).select("symbol", "base_asset", "quote_asset")
     # Triangles come from the listing alone: (B/USDQ, B/V, V/USDQ) symbols.
     direct = p.where(F.col("quote_asset") == "USDQ").select(

@@ -58,6 +58,13 @@ def _split(examples: DataFrame, split_day: str):
     return train, test, fit_part, holdout
 
 
+def _require_rows(fit_part: DataFrame, holdout: DataFrame) -> None:
+    """Fail rather than return a model that was never fitted or never tested."""
+    for part, what in ((fit_part, "to learn from"), (holdout, "in the hold-out week")):
+        if part.isEmpty():
+            raise ValueError(f"no pair has enough successive days {what}")
+
+
 def trend_examples(returns: DataFrame) -> DataFrame:
     """(symbol, day, r0..r4, label): five consecutive returns and tomorrow's direction."""
     ex = _next(_lags(returns, "log_return", 5, "r"), "log_return", "next_return")
@@ -87,10 +94,11 @@ def next_day_trend_classifier(spark: SparkSession, tables: str, split_day: str =
         ex.withColumn("y", F.col("label").cast("double"))
     ).checkpoint()
     train, test, fit_part, holdout = _split(ex, split_day)
+    _require_rows(fit_part, holdout)
     best_reg, best_acc = 10.0, -1.0
     for reg in (10.0, 1.0, 0.1, 0.01):
         model = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg).fit(fit_part)
-        acc = model.evaluate(holdout).accuracy if holdout.limit(1).count() else 0.0
+        acc = model.evaluate(holdout).accuracy
         if acc > best_acc + 1e-9:
             best_reg, best_acc = reg, acc
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=best_reg).fit(train)
@@ -131,17 +139,13 @@ def quote_volume_forecast(spark: SparkSession, tables: str, split_day: str = SPL
     shared_root(spark)
     ex = VectorAssembler(inputCols=feats, outputCol="features").transform(ex).checkpoint()
     train, test, fit_part, holdout = _split(ex, split_day)
+    _require_rows(fit_part, holdout)
 
     def mae(df: DataFrame, pred: Column) -> float:
-        r = df.select(F.avg(F.abs(pred - F.col("actual")))).first()[0]
-        return float("inf") if r is None else r
-
-    persistence = mae(holdout, F.col("v0"))
-    use_model = False
-    if fit_part.limit(1).count():
-        trial = LinearRegression(featuresCol="features", labelCol="actual", loss="huber").fit(fit_part)
-        use_model = mae(trial.transform(holdout), F.col("prediction")) < persistence
-    if use_model:
+        return df.select(F.avg(F.abs(pred - F.col("actual")))).first()[0]
+
+    trial = LinearRegression(featuresCol="features", labelCol="actual", loss="huber").fit(fit_part)
+    if mae(trial.transform(holdout), F.col("prediction")) < mae(holdout, F.col("v0")):
         model = LinearRegression(featuresCol="features", labelCol="actual", loss="huber").fit(train)
         scored = model.transform(test).withColumn("predicted_log_volume", F.col("prediction"))
     else:
@@ -171,6 +175,8 @@ def symbol_return_clusters(spark: SparkSession, tables: str, k: int = 4, seed: i
     day_cols = [c for c in wide.columns if c != "symbol"]
     vectors = VectorAssembler(inputCols=day_cols, outputCol="features").transform(wide)
     n = vectors.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if n < k:
+        raise ValueError(f"{n} pairs have returns, too few for {k} clusters")
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     out = model.transform(vectors).join(stats.select("symbol", "n_days"), "symbol")
     return out.select("symbol", F.col("cluster").cast("int"), "n_days")
