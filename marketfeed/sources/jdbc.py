@@ -19,7 +19,7 @@ from marketfeed.schema import DECIMAL_COLUMNS, HISTORY_COLUMNS
 
 
 def history_ddl(table: str) -> str:
-    cols = ["symbol VARCHAR(64) NOT NULL"]
+    cols = ["symbol TEXT NOT NULL"]
     cols += [f"{c} DECIMAL(20,8)" for c in DECIMAL_COLUMNS]
     cols += ["close_time TIMESTAMP", "first_id BIGINT", "last_id BIGINT", "count BIGINT", "trend BOOLEAN"]
     return f"CREATE TABLE {table} ({', '.join(cols)})"
