@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketfeed.functions.timeconv import floor_ntz, utc_instant
+from marketfeed.functions.timeconv import floor_ntz, utc_instant, utc_wall_clock
 from marketfeed.operators.ranking import global_row_index, near_equal_tiles
 from marketfeed.operators.tickers import (
     daily_bars,
@@ -344,3 +344,39 @@ def daily_vwap_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
         F.col("_v").cast("decimal(38,8)").alias("volume"),
         "tickers",
     )
+
+
+@job
+def daily_close_revisions(spark: SparkSession, tables: str, delay_hours: float = 1.0) -> DataFrame:
+    """Daily closes that late tickers revised: the close as known so long after midnight, and the final one.
+
+    Days without any ticker by then have null reported columns.  Both closes
+    come from one aggregation, so a busy pair is one row per task and day.
+    """
+    records = read_columns(spark, tables, "ticker_messages", "timestamp", "value")
+    t = topic_tickers(records, keep=["timestamp"], distinct=False).withColumn("day", F.to_date("close_time"))
+    deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(3600.0 * float(delay_hours)))
+    ticker = F.struct("close_time", "last_id", "last_price")
+    known = F.when(utc_wall_clock(F.col("timestamp")) < deadline, ticker)
+    c = t.groupBy("symbol", "day").agg(F.max(ticker).alias("_f"), F.max(known).alias("_r"))
+    same = F.col("_r.close_time").eqNullSafe(F.col("_f.close_time")) & F.col("_r.last_price").eqNullSafe(F.col("_f.last_price"))
+    return c.where(F.col("_r").isNull() | ~same).select(
+        "symbol", "day", F.col("_r.close_time").alias("reported_close_time"), F.col("_r.last_price").alias("reported_price"),
+        F.col("_f.close_time").alias("close_time"), F.col("_f.last_price").alias("close_price"),
+    )
+
+
+@job
+def market_index_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """An index of all pairs quoted in USDQ: their mean daily return, weighted by the day before's volume, chained from 100."""
+    c = closes(spark, tables)
+    listed = pairs(spark, tables).where(F.col("quote_asset") == "USDQ").select("symbol")
+    weights = c.where(F.col("quote_volume") > 0).select(
+        "symbol", F.date_add("day", 1).alias("day"), F.col("quote_volume").cast("double").alias("_w"))
+    members = daily_log_returns(c).join(listed, "symbol").join(weights, ["symbol", "day"]).withColumn(
+        "_r", F.col("close_price").cast("double") / F.col("prev_close").cast("double") - 1)
+    daily = members.groupBy("day").agg(
+        F.count("*").alias("members"), (F.sum(F.col("_w") * F.col("_r")) / F.sum("_w")).alias("day_return"))
+    # One row per day, so one task can hold the series.
+    chained = F.product(1 + F.col("day_return")).over(Window.orderBy("day"))
+    return daily.select("day", "members", "day_return", (100 * chained).alias("index_value"))

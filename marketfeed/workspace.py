@@ -16,23 +16,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint directory, set for local sessions if missing."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by the cluster"
-            )
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="marketfeed-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
+    if not context.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketfeed-"))
+    return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
