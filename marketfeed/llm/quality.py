@@ -23,7 +23,7 @@ FUNCTION_WORDS = {
     "en": "a and are in is it of on or that the this to was with",
     "es": "de del el en es la las los para por que se un una y",
     "fr": "dans de des du en est et la le les pour que qui un une",
-    "it": "che con da del della di e \u00e8 il in la le per un una",
+    "it": "che con da del della di e è il in la le per un una",
     "nl": "dat de een en het in is met niet op te van voor zich zijn",
     "pt": "a as com da de do e em o os para que se um uma",
 }

@@ -20,7 +20,7 @@ from marketfeed.llm.language import LETTERS
 from marketfeed.llm.shingles import BYTE_VALUES, GROUP_BYTES, mix, powers
 
 #: About how many toxic and how many other documents are learned from.
-SAMPLE_PER_LABEL = 1500
+SAMPLE_PER_LABEL = 1200
 #: Lengths in bytes of the beginnings of words that are features, besides whole words.
 PREFIXES = (3, 4, 5, 6, 7, 8, 9, 10)
 #: Features share this many weights by their hash. The last is that of every token, and the one
@@ -57,7 +57,7 @@ def tokenize(texts: list[bytes]) -> Tokens:
     power, inverse = powers(len(chars) + 1)
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[chars] * power[:-1], out=sums[1:])
-    features = np.full((len(PREFIXES) + 2, len(start)), EVERY)
+    features = np.full((len(PREFIXES) + 2, len(start)), EVERY, np.int32)
     for i, size in enumerate((0, *PREFIXES)):
         last = np.minimum(end, start + size) if size else end
         hashes = mix((sums[last] - sums[start]) * inverse[start] + np.uint64(size))
@@ -88,7 +88,7 @@ class ToxicityModel:
         row, column = np.cumsum(place % SEQUENCE == 0) - 1, place % SEQUENCE
         length = np.diff(np.append(opens, n))
         odds = np.zeros((SEQUENCE, len(opens)))
-        odds[column, row] = np.exp(np.clip(self.weights[tokens.features].sum(0), -30, 30))
+        odds[column, row] = np.exp(np.clip(sum(self.weights[row] for row in tokens.features), -30, 30))
         (t00, t01), (t10, t11) = np.exp(self.transitions)
         forward, backward = np.empty_like(odds), np.ones_like(odds)
         forward[0] = odds[0] * t01 / t00
@@ -109,14 +109,34 @@ class ToxicityModel:
         return chance, moves
 
 
+def without_copies(tokens: Tokens, texts: int) -> np.ndarray:
+    """Which texts share none of six minwise word pairs with an earlier one.
+
+    Near-copies of a text have its rare words in common, which would look like a sign of their label.
+    """
+    first = np.ones(texts, bool)
+    begins = np.flatnonzero(np.diff(tokens.owner, prepend=-1))
+    if len(begins):
+        word = tokens.features[0].astype(np.uint64)
+        pairs = mix(word << np.uint64(20) | np.roll(word, -1))
+        for i in range(6):
+            least = np.minimum.reduceat(mix(pairs + np.uint64(i)), begins)
+            again = np.ones(len(least), bool)
+            again[np.unique(least, return_index=True)[1]] = False
+            first[tokens.owner[begins[again]]] = False
+    return first
+
+
 def label_tokens(tokens: Tokens, toxic: np.ndarray, prior: float) -> np.ndarray:
     """Which tokens offend, given which texts are toxic and how many are where these were drawn from."""
-    keys = np.unique(tokens.owner * WEIGHTS + tokens.features[:-1])
+    keys = np.unique(tokens.owner * np.int64(WEIGHTS) + tokens.features[:-1])
     text, feature = keys // WEIGHTS, keys % WEIGHTS
-    found = np.bincount(feature[toxic[text]], minlength=WEIGHTS)
-    clean = np.bincount(feature[~toxic[text]], minlength=WEIGHTS)
-    share, rest = prior * found / toxic.sum(), (1 - prior) * clean / max(1, (~toxic).sum())
-    drawn = min(toxic.mean(), 0.9)
+    first = without_copies(tokens, len(toxic))
+    found = np.bincount(feature[(toxic & first)[text]], minlength=WEIGHTS)
+    clean = np.bincount(feature[(~toxic & first)[text]], minlength=WEIGHTS)
+    share = prior * found / max(1, (toxic & first).sum())
+    rest = (1 - prior) * clean / max(1, (~toxic & first).sum())
+    drawn = min((toxic & first).sum() / first.sum(), 0.9)
     offending = (share >= LEAST_PRECISION * (share + rest)) & (found * -np.log10(drawn) >= CHANCE)
     offending[[EVERY, NONE]] = False
     return offending[tokens.features].any(0) & toxic[tokens.owner]
@@ -125,8 +145,13 @@ def label_tokens(tokens: Tokens, toxic: np.ndarray, prior: float) -> np.ndarray:
 def fit(tokens: Tokens, labels: np.ndarray, steps: int = 40) -> ToxicityModel:
     """The weights that make the labels likeliest, by Adam over all sequences at once."""
     model = ToxicityModel(np.zeros(WEIGHTS), np.zeros((2, 2)))
-    used, index = np.unique(tokens.features, return_inverse=True)
-    index = index.reshape(tokens.features.shape)
+    # Only weights of features that occur, under smaller numbers.
+    number = np.zeros(WEIGHTS, np.int32)
+    for row in tokens.features:
+        number[row] = 1
+    used = np.flatnonzero(number)
+    number[used] = np.arange(len(used))
+    index = number[tokens.features]
     small = Tokens(tokens.owner, tokens.start, tokens.end, index)
     values, place = np.zeros(len(used) + 4), np.arange(len(labels)) - np.searchsorted(tokens.owner, tokens.owner)
     before = np.where(place % SEQUENCE, np.roll(labels, 1), 0)
