@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Tokens of documents that share an index.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 #: A seed is looked up by so many of its tokens with the highest BM25 weight.
 QUERY_TOKENS = 24
 #: BM25's saturation of repeated tokens, and how much a document's length counts.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Characters that are white space to str.split() alone.
 CONTROL = re.compile(r"[\x1c-\x1f]")
 ALNUM = frozenset("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
