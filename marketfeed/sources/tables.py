@@ -11,6 +11,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than a single file, in any store that Spark reads."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
