@@ -24,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
+    """One document of each group that are 80 % alike or more, that with the smallest id."""
+    groups = near_duplicates.near_duplicates(docs, percent=80)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
 

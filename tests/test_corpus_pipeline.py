@@ -1,0 +1,9 @@
+import corpus_pipeline
+
+
+def test_documents_over_80_percent_alike_are_one(spark):
+    # Made up for the test: of 96 shingles each, the second text shares 86 with the first, 81 % of both together.
+    first = [f"w{i}" for i in range(100)]
+    near, far = first[:90] + [f"x{i}" for i in range(10)], first[:80] + [f"y{i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([first, near, far])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2}
