@@ -29,8 +29,10 @@ FUNCTION_WORDS = {
 }
 #: A histogram of fewer characters or words than this says too little to judge a document by.
 LEAST_CHARS, LEAST_WORDS = 200, 40
-#: Distances beyond which a document is rejected.
-MOST_CHAR_DISTANCE, MOST_WORD_DISTANCE = 0.3, 0.4
+#: The distance between character histograms beyond which a document is rejected.
+MOST_CHAR_DISTANCE = 0.3
+#: The same for function words, as a share of the distance that a text without any has from the reference.
+MOST_WORD_SHARE = 0.9
 
 
 def total(counts: Column) -> Column:
@@ -88,7 +90,7 @@ def text_counts(docs: DataFrame, key: str, text: str, lang: str) -> DataFrame:
     docs = with_repeated_words(docs, "_digests", "n_repeat_words")
     any_language = sorted({w for listed in FUNCTION_WORDS.values() for w in listed.split()})
     own = reduce(lambda rest, lang: rest.when(F.col("_lang") == lang, F.split(F.lit(FUNCTION_WORDS[lang]), " ")), FUNCTION_WORDS, F)
-    docs = docs.withColumns({"_known": F.filter("_words", lambda w: w.isin(any_language)), "_own": own})
+    docs = docs.withColumns({"_known": F.filter(F.transform("_words", F.lower), lambda w: w.isin(any_language)), "_own": own})
     per_word = F.transform("_own", lambda w: (F.size("_known") - F.size(F.array_remove("_known", w))).cast("long"))
     plain = reduce(lambda left, symbol: F.replace(left, F.lit(symbol), F.lit("")), SYMBOLS, F.col("_text"))
     letters = F.length(F.regexp_replace("_text", r"\P{L}+", "")).cast("long")
@@ -113,23 +115,25 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     ``word_distance``, ``base_failed`` (under 20 words, or over 30 % repeated) and ``kept``.
 
     The distances compare a document with all documents of its language: letters, symbols, white
-    space and other characters; and the language's function words. A null text counts as empty and
-    fails. A distance is null, and doesn't count against the document, if the text is too short to
-    judge or its language has no list.
+    space and other characters; and the language's function words in any case. A null text counts as
+    empty and fails. A distance is null, and doesn't count against the document, if the text is too
+    short to judge or its language has no list.
     """
     counts = materialize(text_counts(docs, key, text, lang))
     added = counts.where("_by_word is not null").select("_lang", F.posexplode(F.concat("_by_class", "_by_word")).alias("_i", "_n"))
     references = added.groupBy("_lang", "_i").agg(F.sum("_n").alias("_n")).groupBy("_lang").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_i", "_n"))), lambda x: x["_n"]).alias("_ref"))
+    references = references.select("_lang", shares(F.slice("_ref", 1, 4)).alias("_q"), shares(F.filter("_ref", lambda n, i: i >= 4)).alias("_w"))
+    without = F.transform("_w", lambda share, i: F.when(i == F.size("_w") - 1, 1.0).otherwise(0.0))
+    references = references.withColumn("_most", MOST_WORD_SHARE * js_distance(without, F.col("_w")))
     joined = counts.join(references, "_lang", "left").withColumns({
-        "_p": shares(F.col("_by_class")), "_q": shares(F.slice("_ref", 1, 4)),
-        "_v": shares(F.col("_by_word")), "_w": shares(F.slice("_ref", 5, F.size("_by_word"))),
+        "_p": shares(F.col("_by_class")), "_v": shares(F.col("_by_word")),
     })
     judged = joined.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.when(F.col("_chars") >= LEAST_CHARS, js_distance(F.col("_p"), F.col("_q"))).alias("char_distance"),
         F.when(F.col("n_words") >= LEAST_WORDS, js_distance(F.col("_v"), F.col("_w"))).alias("word_distance"),
-        ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
+        ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"), "_most",
     )
-    far = (F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+    far = (F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > F.col("_most"))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("_most")

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from marketfeed.llm.quality import js_distance, judge_quality
+from marketfeed.llm.quality import FUNCTION_WORDS, js_distance, judge_quality
 from pyspark.sql import functions as F
 
 PROSE = "The sun was low, and it lit the road to the mill. That is where we met with a friend of the house. "
@@ -42,6 +42,15 @@ def test_rejects_what_differs_from_its_language(spark):
     assert {i for i, k in kept.items() if not k} == {60, 61}
 
 
+def test_rejects_texts_without_function_words(spark):
+    """Also where these are but 17 % of the words."""
+    rare = [[f"{chr(97 + i % 26)}word" + "x" * (j % 7) + chr(97 + j % 26) for j in range(83)] for i in range(40)]
+    prose = [" ".join(FUNCTION_WORDS["en"].split() + words) for words in rare]
+    rows = [(i, t, "en") for i, t in enumerate([*prose, prose[0].upper(), " ".join(rare[0])])]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, k in kept.items() if not k} == {41}
+
+
 def test_distance(spark):
     one = lambda p, q: spark.range(1).select(js_distance(F.array(*map(F.lit, p)), F.array(*map(F.lit, q)))).first()[0]
     assert one([0.5, 0.5], [0.5, 0.5]) == 0
