@@ -117,10 +117,11 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     The distances compare a document with all documents of its language: letters, symbols, white
     space and other characters; and the language's function words in any case. A null text counts as
     empty and fails. A distance is null, and doesn't count against the document, if the text is too
-    short to judge or its language has no list.
+    short to judge or its language isn't given; that of words also if the language has no list.
     """
     counts = materialize(text_counts(docs, key, text, lang))
-    added = counts.where("_by_word is not null").select("_lang", F.posexplode(F.concat("_by_class", "_by_word")).alias("_i", "_n"))
+    by_word = F.coalesce("_by_word", F.array().cast("array<long>"))
+    added = counts.select("_lang", F.posexplode(F.concat("_by_class", by_word)).alias("_i", "_n"))
     references = added.groupBy("_lang", "_i").agg(F.sum("_n").alias("_n")).groupBy("_lang").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_i", "_n"))), lambda x: x["_n"]).alias("_ref"))
     references = references.select("_lang", shares(F.slice("_ref", 1, 4)).alias("_q"), shares(F.filter("_ref", lambda n, i: i >= 4)).alias("_w"))

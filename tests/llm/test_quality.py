@@ -51,6 +51,14 @@ def test_rejects_texts_without_function_words(spark):
     assert {i for i, k in kept.items() if not k} == {41}
 
 
+def test_judges_characters_of_any_language(spark):
+    prose = [f"{PROSE} {i} " + " ".join(PROSE.split()[::-1]) for i in range(30)]
+    symbols = " ".join(f"{w}###$$$%%%{i}" for i, w in enumerate(prose[0].split()))
+    rows = [(i, t, "xx") for i, t in enumerate([*prose, symbols])]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, k in kept.items() if not k} == {30}
+
+
 def test_distance(spark):
     one = lambda p, q: spark.range(1).select(js_distance(F.array(*map(F.lit, p)), F.array(*map(F.lit, q)))).first()[0]
     assert one([0.5, 0.5], [0.5, 0.5]) == 0
