@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfeed.llm import decontamination, language, near_duplicates, packing, quality, quotations, repeats, toxicity, url_rules, warc
+from marketfeed.llm import decontamination, language, licenses, near_duplicates, packing, quality, quotations, repeats, toxicity, url_rules, warc, whitening
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
@@ -93,3 +93,34 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 def linked_messages(messages: DataFrame) -> DataFrame:
     """Every message's place in its conversation, and its text without quotations."""
     return quotations.link_quotations(messages).select("conversation_id", "place", "message_id", "parent_id", "role", "own_text")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's first eight whitened components, on a grid of 1024 steps, one per row.
+
+    Embeddings that are null or hold a null or non-finite entry are left out.
+    """
+    vectors = read_table(spark, tables, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", whitening.to_grid(F.col("embedding"), 1024, 100_000).alias("steps"))
+    model = whitening.learn_whitening(vectors, "steps", 8)
+    rows = whitening.whiten(vectors, "steps", model).select("vec_id", "deviation", F.posexplode("whitened").alias("_i", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("_i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("_i")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which licences every document names or quotes, and where it names them."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    name = licenses.is_name(F.col("template"))
+    labels = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
+    found = licenses.find_licenses(docs).groupBy("doc_id").agg(
+        F.count_if(name).alias("n_base"), F.min(F.when(name, F.col("start"))).cast("long").alias("first_word"),
+        F.max(F.when(name, F.col("start"))).cast("long").alias("last_word"),
+        labels(F.when(name, F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
+    words = docs.select("doc_id", licenses.count_words(F.col("text").cast("binary")).alias("n_words"))
+    return words.join(found, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
+        F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -15,19 +15,11 @@ FOLD = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in ran
 #: Texts are handled together up to so many bytes, which fit a processor's cache.
 GROUP_BYTES = 1 << 17
 
-_powers = np.ones(1, dtype=np.uint64)
-_inverses = np.ones(1, dtype=np.uint64)
-
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of BASE and of its inverse, modulo 2^64."""
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), 1 << 14)
-        inverse = pow(BASE, -1, 1 << 64)
-        _powers = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, BASE, np.uint64)]))
-        _inverses = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, inverse, np.uint64)]))
-    return _powers[:n], _inverses[:n]
+    row = lambda base: np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
+    return row(BASE), row(pow(BASE, -1, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
