@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfeed.llm import decontamination, language, licenses, near_duplicates, packing, quality, quotations, repeats, toxicity, url_rules, warc, whitening
+from marketfeed.llm import decontamination, language, licenses, near_duplicates, packing, phrases, quality, quotations, repeats, toxicity, url_rules, warc, whitening
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
@@ -124,3 +124,8 @@ def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's phrases whose words belong together, best first."""
+    return phrases.find_phrases(read_table(spark, tables, "documents"))
