@@ -5,9 +5,10 @@ build the stripes of the texts they read; Spark adds them up element by element,
 many next words is spread over tasks. The merged stripes hold all that scores need: how often a
 phrase and each of its parts occur, and how much of it a longer phrase makes up.
 
-Nearly all runs of words are rare, so a first pass counts pairs of words by their hash and puts the
-frequent ones in a bitmap. Stripes leave out phrases with a pair that isn't in it. The bitmap has a
-fixed size; hashes that share a bit only let rare phrases through, which the counts then tell apart.
+Nearly all runs of words are rare. So two passes first count runs by their hashes: pairs of words, then
+single words and those longer runs whose pairs are all frequent. The frequent ones are put in bitmaps,
+and stripes hold no others. A bitmap has a fixed size; hashes that share a bit only let rare phrases
+through, which the counts then tell apart.
 """
 
 from __future__ import annotations
@@ -29,44 +30,70 @@ FOLD = bytes(10 if chr(c) in ".,;:!?" or 10 <= c <= 13 else 32 if c == 9 else c
 GROUP_BYTES = 1 << 22
 #: Words of the longest phrases.
 LONGEST = 4
-#: Bits of the bitmap of frequent pairs: 32 MB, which part about 100 million pairs from others.
+#: Bits of a bitmap of frequent runs: 32 MB, which part about 100 million runs from others.
 BITS = 1 << 28
 #: Bits that one value of Spark's bitmap functions holds.
 CHUNK = 8 * 4096
+#: Text that is hashed at once, which fits a processor's cache.
+BLOCK_BYTES = 1 << 17
 
 
-class Words:
-    """The words of several texts of one language, as hashes, with where each lies and in which piece."""
-
-    def __init__(self, texts: list[bytes], salt: int):
-        self.data = b"\n".join([b"", *texts, b""]).translate(FOLD)
-        chars = np.frombuffer(self.data, np.uint8)
-        line = chars == 10
-        blank = line | (chars == 32)
-        edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-        self.start, self.end = edges[::2], edges[1::2]
-        power, inverse = powers(len(chars) + 1)
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[chars] * power[:-1], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
-        piece = np.cumsum(line)[self.start]
-        self.joined = piece[1:] == piece[:-1]
-        self.pair = mix((self.hash[:-1] + np.uint64(salt)) * np.uint64(0x9E3779B97F4A7C15) + self.hash[1:])
-
-    def phrases(self, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Of each length, the first place of every distinct phrase and its count.
-
-        ``frequent`` tells which words and their next one are a frequent pair.
-        """
-        _, first, word, count = np.unique(self.hash, return_index=True, return_inverse=True, return_counts=True)
-        yield 1, first, count
-        place, number, words = np.arange(len(word)), word, len(first)
+def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of each word of a folded text, and whether it opens a piece."""
+    chars = np.frombuffer(data, np.uint8)
+    line = chars == 10
+    blank = line | (chars == 32)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    start, end = edges[::2], edges[1::2]
+    power, inverse = powers(len(chars) + 1)
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[chars] * power[:-1], out=sums[1:])
+    piece = np.cumsum(line, dtype=np.int32)[start]
+    return mix((sums[end] - sums[start]) * inverse[start]), start, end, np.diff(piece, prepend=0) != 0
+
+
+class Runs:
+    """The runs of up to LONGEST words of several texts of one language.
+
+    ``hash[k]`` has that of the k words from each place on, ``inside[k]`` whether a piece holds them.
+    """
+
+    def __init__(self, texts: list[bytes], lang: str):
+        blocks, block, held = [], [b""], 0
+        for text in texts:
+            block.append(text)
+            held += len(text)
+            if held >= BLOCK_BYTES:
+                blocks.append(block)
+                block, held = [b""], 0
+        data = [b"\n".join([*x, b""]).translate(FOLD) for x in [*blocks, block]]
+        begins = np.cumsum([0, *map(len, data)])
+        words, start, end, opens = (list(x) for x in zip(*map(hash_words, data)))
+        self.data = b"".join(data)
+        self.start = np.concatenate([x + begin for x, begin in zip(start, begins)])
+        self.end = np.concatenate([x + begin for x, begin in zip(end, begins)])
+        word, opens = np.concatenate(words), np.concatenate(opens)
+        salt = np.uint64(int.from_bytes(lang.encode()[:7].ljust(7), "little"))
+        self.hash = {1: mix(word + salt)}
+        self.inside = {1: np.ones(len(word), bool)}
         for size in range(2, LONGEST + 1):
-            place, number = place[: np.searchsorted(place, len(word) - size + 1)], number[: np.searchsorted(place, len(word) - size + 1)]
-            longer = frequent[place + size - 2]
-            place, number = place[longer], number[longer]
-            _, first, number, count = np.unique(number * words + word[place + size - 1], return_index=True, return_inverse=True, return_counts=True)
-            yield size, place[first], count
+            rest = word[size - 1 :]
+            self.hash[size] = mix(self.hash[size - 1][: len(rest)] * np.uint64(0x9E3779B97F4A7C15) + rest)
+            self.inside[size] = self.inside[size - 1][: len(rest)] & ~opens[size - 1 :]
+
+    def keep(self, size: int, bitmap: np.ndarray) -> None:
+        """Keep only runs of ``size`` words that the bitmap has, and longer ones made up of such."""
+        bit = (self.hash[size] % np.uint64(BITS)).astype(np.int64)
+        self.inside[size] &= (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
+        for longer in range(size + 1, LONGEST + 1 if size > 1 else 0):
+            n = len(self.inside[longer])
+            self.inside[longer] &= self.inside[longer - 1][:n] & self.inside[longer - 1][1 : n + 1]
+
+    def distinct(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first place of every distinct run of ``size`` words, and its count."""
+        place = np.flatnonzero(self.inside[size])
+        _, first, count = np.unique(self.hash[size][place], return_index=True, return_counts=True)
+        return place[first], count
 
 
 def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -84,22 +111,22 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
     yield from held.items()
 
 
-def salt_of(lang: str) -> int:
-    return int.from_bytes(lang.encode()[:7].ljust(7), "little") + len(lang)
-
-
-def frequent_pairs(texts: DataFrame, least: int) -> Broadcast:
-    """The bitmap of pairs of successive words that a language has ``least`` times or more."""
+def frequent_runs(texts: DataFrame, least: int, sizes: tuple[int, ...], pairs: Broadcast | None = None) -> Broadcast:
+    """The bitmap of runs of these sizes that a language has ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in groups(batches):
-            words = Words(group, salt_of(lang))
-            pair, n = np.unique(words.pair[words.joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n.astype(np.int32))], ["pair", "n"])
-
-    pairs = texts.mapInArrow(count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.pmod("pair", F.lit(BITS))
-    chunks = pairs.groupBy(F.floor(bit / CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(CHUNK))).alias("bits"))
+            runs = Runs(group, lang)
+            if pairs:
+                runs.keep(2, pairs.value)
+            for size in sizes:
+                run, n = np.unique(runs.hash[size][runs.inside[size]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
+
+    runs = texts.mapInArrow(count, "run long, n int").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # The remainder of the hash as an unsigned number.
+    bit = F.col("run").bitwiseAND(F.lit(BITS - 1))
+    chunks = runs.groupBy(F.floor(bit / CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(CHUNK))).alias("bits"))
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
     found = chunks.toArrow()
     bitmap[found["chunk"].to_numpy()] = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, CHUNK // 8)
@@ -112,18 +139,18 @@ def merged_stripes(texts: DataFrame, least: int) -> DataFrame:
     ``size`` counts the words of both. Single words follow the empty prefix. The row of size 0 has
     the number of all words.
     """
-    frequent = frequent_pairs(texts, least)
+    pairs = frequent_runs(texts, least, (2,))
+    others = frequent_runs(texts, least, (1, *range(3, LONGEST + 1)), pairs)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
         for lang, group in groups(batches):
-            words = Words(group, salt_of(lang))
-            bit = (words.pair % np.uint64(BITS)).astype(np.int64)
-            often = words.joined & (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
-            yield stripe_rows(lang, 0, [b""], [b""], np.array([len(words.hash)]))
-            for size, place, n in words.phrases(often):
-                cut = lambda first, last: [words.data[a:b] for a, b in zip(words.start[first].tolist(), words.end[last].tolist())]
-                prefixes = [b" ".join(x.split()) for x in cut(place, place + size - 2)] if size > 1 else [b""] * len(place)
+            runs = Runs(group, lang)
+            yield stripe_rows(lang, 0, [b""], [b""], np.array([len(runs.start)]))
+            for size in (2, 1, *range(3, LONGEST + 1)):
+                runs.keep(size, pairs.value if size == 2 else others.value)
+                place, n = runs.distinct(size)
+                cut = lambda first, last: [runs.data[a:b] for a, b in zip(runs.start[first].tolist(), runs.end[last].tolist())]
+                prefixes = [b" ".join(filter(None, x.split(b" "))) for x in cut(place, place + size - 2)] if size > 1 else [b""] * len(place)
                 yield stripe_rows(lang, size, prefixes, cut(place + size - 1, place + size - 1), n)
 
     rows = texts.mapInArrow(build, "lang string, size int, prefix binary, next binary, n long")
