@@ -5,10 +5,10 @@ build the stripes of the texts they read; Spark adds them up element by element,
 many next words is spread over tasks. The merged stripes hold all that scores need: how often a
 phrase and each of its parts occur, and how much of it a longer phrase makes up.
 
-Nearly all runs of words are rare. So two passes first count runs by their hashes: pairs of words, then
-single words and those longer runs whose pairs are all frequent. The frequent ones are put in bitmaps,
-and stripes hold no others. A bitmap has a fixed size; hashes that share a bit only let rare phrases
-through, which the counts then tell apart.
+Nearly all runs of words are rare, and a run is no more frequent than any part of it. So passes over
+the texts first count single words, then pairs of frequent words, then triples of frequent pairs, each
+by its hash. The frequent ones are put in a bitmap, and stripes hold no others. The bitmap has a fixed
+size; hashes that share a bit only let rare phrases through, which the counts then tell apart.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ FOLD = bytes(10 if chr(c) in ".,;:!?" or 10 <= c <= 13 else 32 if c == 9 else c
 GROUP_BYTES = 1 << 22
 #: Words of the longest phrases.
 LONGEST = 4
-#: Bits of a bitmap of frequent runs: 32 MB, which part about 100 million runs from others.
+#: Bits of the bitmap of frequent runs: 32 MB, which part about 100 million runs from others.
 BITS = 1 << 28
 #: Bits that one value of Spark's bitmap functions holds.
 CHUNK = 8 * 4096
@@ -82,12 +81,14 @@ class Runs:
             self.inside[size] = self.inside[size - 1][: len(rest)] & ~opens[size - 1 :]
 
     def keep(self, size: int, bitmap: np.ndarray) -> None:
-        """Keep only runs of ``size`` words that the bitmap has, and longer ones made up of such."""
-        bit = (self.hash[size] % np.uint64(BITS)).astype(np.int64)
-        self.inside[size] &= (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
-        for longer in range(size + 1, LONGEST + 1 if size > 1 else 0):
-            n = len(self.inside[longer])
-            self.inside[longer] &= self.inside[longer - 1][:n] & self.inside[longer - 1][1 : n + 1]
+        """Keep only runs of up to ``size`` words that the bitmap has, and longer ones made up of such."""
+        for k in range(1, LONGEST + 1):
+            if k > 1:
+                shorter = self.inside[k - 1]
+                self.inside[k] &= shorter[: len(self.inside[k])] & shorter[1 : len(self.inside[k]) + 1]
+            if k <= size:
+                bit = (self.hash[k] % np.uint64(BITS)).astype(np.int64)
+                self.inside[k] &= (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
     def distinct(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first place of every distinct run of ``size`` words, and its count."""
@@ -111,59 +112,61 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
     yield from held.items()
 
 
-def frequent_runs(texts: DataFrame, least: int, sizes: tuple[int, ...], pairs: Broadcast | None = None) -> Broadcast:
-    """The bitmap of runs of these sizes that a language has ``least`` times or more."""
+def frequent_runs(texts: DataFrame, least: int, size: int, known: np.ndarray) -> np.ndarray:
+    """The bitmap with the runs of ``size`` words, too, that a language has ``least`` times or more."""
+    shorter = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in groups(batches):
             runs = Runs(group, lang)
-            if pairs:
-                runs.keep(2, pairs.value)
-            for size in sizes:
-                run, n = np.unique(runs.hash[size][runs.inside[size]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
+            runs.keep(size - 1, shorter.value)
+            run, n = np.unique(runs.hash[size][runs.inside[size]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
 
     runs = texts.mapInArrow(count, "run long, n int").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    # The remainder of the hash as an unsigned number.
     bit = F.col("run").bitwiseAND(F.lit(BITS - 1))
     chunks = runs.groupBy(F.floor(bit / CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(CHUNK))).alias("bits"))
-    bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
-    found = chunks.toArrow()
-    bitmap[found["chunk"].to_numpy()] = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, CHUNK // 8)
-    return texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    found, bitmap = chunks.toArrow(), known.reshape(-1, CHUNK // 8).copy()
+    bitmap[found["chunk"].to_numpy()] |= np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, CHUNK // 8)
+    return bitmap.ravel()
 
 
 def merged_stripes(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, size, prefix, next, n): how often each next word follows a prefix, if ``least`` times or more.
+    """(lang, prefix, next, n): how often each next word follows a prefix, if ``least`` times or more.
 
-    ``size`` counts the words of both. Single words follow the empty prefix. The row of size 0 has
-    the number of all words.
+    Single words follow the empty prefix. The empty word after it stands for all words.
     """
-    pairs = frequent_runs(texts, least, (2,))
-    others = frequent_runs(texts, least, (1, *range(3, LONGEST + 1)), pairs)
+    bitmap = np.zeros(BITS // 8, np.uint8)
+    for size in range(1, LONGEST):
+        bitmap = frequent_runs(texts, least, size, bitmap)
+    frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in groups(batches):
             runs = Runs(group, lang)
-            yield stripe_rows(lang, 0, [b""], [b""], np.array([len(runs.start)]))
-            for size in (2, 1, *range(3, LONGEST + 1)):
-                runs.keep(size, pairs.value if size == 2 else others.value)
+            runs.keep(LONGEST - 1, frequent.value)
+            tail = b"\n" + lang.encode()
+            yield stripe_rows([b"\n" + tail], np.array([len(runs.start)]))
+            for size in range(1, LONGEST + 1):
                 place, n = runs.distinct(size)
                 cut = lambda first, last: [runs.data[a:b] for a, b in zip(runs.start[first].tolist(), runs.end[last].tolist())]
-                prefixes = [b" ".join(filter(None, x.split(b" "))) for x in cut(place, place + size - 2)] if size > 1 else [b""] * len(place)
-                yield stripe_rows(lang, size, prefixes, cut(place + size - 1, place + size - 1), n)
+                words = cut(place + size - 1, place + size - 1)
+                if size == 1:
+                    yield stripe_rows([b"\n" + word + tail for word in words], n)
+                else:
+                    prefixes = (b" ".join(filter(None, x.split(b" "))) for x in cut(place, place + size - 2))
+                    yield stripe_rows([prefix + b"\n" + word + tail for prefix, word in zip(prefixes, words)], n)
 
-    rows = texts.mapInArrow(build, "lang string, size int, prefix binary, next binary, n long")
-    merged = rows.groupBy("lang", "size", "prefix", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return merged.withColumns({"prefix": F.col("prefix").cast("string"), "next": F.col("next").cast("string")})
+    # An entry is one short value until it is merged; words hold no line feeds.
+    merged = texts.mapInArrow(build, "entry binary, n long").groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    entry = F.col("entry").cast("string")
+    return merged.select(
+        F.expr("substring(cast(entry as string), locate('\\n', cast(entry as string), locate('\\n', cast(entry as string)) + 1) + 1)").alias("lang"),
+        F.substring_index(entry, "\n", 1).alias("prefix"), F.substring_index(F.substring_index(entry, "\n", 2), "\n", -1).alias("next"), "n")
 
 
-def stripe_rows(lang: str, size: int, prefixes: list[bytes], following: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-    rows = len(prefixes)
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * rows, pa.string()), pa.array(np.full(rows, size, np.int32)), pa.array(prefixes, pa.binary()),
-        pa.array(following, pa.binary()), pa.array(n.astype(np.int64)),
-    ], ["lang", "size", "prefix", "next", "n"])
+def stripe_rows(entries: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(entries, pa.binary()), pa.array(n.astype(np.int64))], ["entry", "n"])
 
 
 def find_phrases(docs: DataFrame, least: int = 30, top: int = 2000, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -180,9 +183,9 @@ def find_phrases(docs: DataFrame, least: int = 30, top: int = 2000, text: str =
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
     stripes = materialize(merged_stripes(texts, least))
-    totals = stripes.where("size = 0").select("lang", F.col("n").alias("words"))
-    counts = stripes.where("size > 0").select("lang", "size", F.when(F.col("size") == 1, F.col("next")).otherwise(
-        F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
+    totals = stripes.where("next = ''").select("lang", F.col("n").alias("words"))
+    phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next")
+    counts = stripes.where("next <> ''").select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), F.col("n").alias("a"))
     part = lambda name, count: counts.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))
     # A longer phrase that holds this one occurs no more often than the one with just one more word.
     inner = F.explode(F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)")))
