@@ -4,6 +4,9 @@
 rows are range-partitioned by the sort key instead, each partition numbers its
 own rows, and a prefix sum over the per-partition counts (one row per
 partition) turns local numbers into global 0-based positions.
+
+The partitioned rows are written once and then counted and numbered: Spark cuts
+ranges by a random sample, so partitioning twice could cut them differently.
 """
 
 from __future__ import annotations
@@ -11,16 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketfeed.workspace import materialize
+
 
 def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
     """Add ``name``: the row's 0-based position in the total order ``order``."""
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sorted_df = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id())
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    )
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(df.repartitionByRange(int(parts), *order).withColumn("_part", F.spark_partition_id()))
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),

@@ -21,3 +21,11 @@ def test_positions_and_tiles_match_a_sorted_list(spark, n):
             want[name] = tier
         i += size
     assert {name: got[name][1] for name in got} == want
+
+
+def test_positions_of_many_rows_with_more_columns(spark):
+    """Ranges are cut by a sample of the rows once a partition has very many."""
+    n = 200_000
+    df = spark.range(n).select(F.xxhash64("id").alias("v"), F.concat(F.lit("row "), "id").alias("name"))
+    rows = global_row_index(df, [F.col("v")], "i").orderBy("v").toPandas()
+    assert (rows["i"] == range(n)).all()
