@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marketfeed.plans import approx, feed, graph, history, ingest, market, models, returns, streams, topic
+from marketfeed.plans import approx, capture, feed, graph, history, ingest, market, models, returns, streams, topic, upkeep
 
-_MODULES = (feed, ingest, topic, market, returns, history, streams, approx, graph, models)
+_MODULES = (capture, feed, ingest, upkeep, topic, market, returns, history, streams, approx, graph, models)
 
 
 def jobs() -> dict:
@@ -31,6 +31,15 @@ def jobs() -> dict:
     return found
 
 
+def parameters(job, given: dict[str, str]) -> dict:
+    """The given values as numbers where the job's own defaults are numbers."""
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
+    if unknown := set(given) - set(defaults):
+        raise ValueError(f"{job.__name__} has no parameter {', '.join(sorted(unknown))}")
+    number = lambda name: type(defaults[name]) if isinstance(defaults[name], (int, float)) else str
+    return {name: number(name)(value) for name, value in given.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketfeed", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -45,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables:
         parser.error(f"unknown job or missing tables folder: {args.job}")
-    params = dict(p.split("=", 1) for p in args.param)
+    params = parameters(registry[args.job], dict(p.split("=", 1) for p in args.param))
     spark = SparkSession.builder.appName(f"marketfeed-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.tables, **params)
     if args.out:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.timeconv import floor_ntz, utc_instant, utc_wall_clock
+from marketfeed.operators.asof import latest_before
 from marketfeed.operators.ranking import global_row_index, near_equal_tiles
 from marketfeed.operators.tickers import (
+    USDQ,
     daily_bars,
     daily_closes,
     daily_log_returns,
@@ -380,3 +382,24 @@ def market_index_daily(spark: SparkSession, tables: str) -> DataFrame:
     # One row per day, so one task can hold the series.
     chained = F.product(1 + F.col("day_return")).over(Window.orderBy("day"))
     return daily.select("day", "members", "day_return", (100 * chained).alias("index_value"))
+
+
+@job
+def ticker_prices_in_usdq(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ticker's last price in USDQ, at the rate of its quote asset at that moment.
+
+    The rate is the latest price of the asset's own USDQ pair at or before the
+    ticker's close time, however old.  Without one the price in USDQ is NULL.
+    """
+    priced = tickers(spark, tables, distinct=False).where("last_price is not null").select("symbol", "close_time", "last_price", "last_id")
+    listed = read_table(spark, tables, "trading_pairs").select("symbol", "quote_asset")
+    rows = priced.drop("last_id").join(listed, "symbol")
+    direct = rows.where(F.col("quote_asset") == USDQ)
+    assets = listed.select("quote_asset").distinct().where(F.col("quote_asset") != USDQ)
+    rates = priced.where("last_price > 0").join(assets, F.col("symbol") == F.concat("quote_asset", F.lit(USDQ)))
+    rates = rates.select("quote_asset", "close_time", "last_id", "last_price")
+    found = latest_before(rows.where(F.col("quote_asset") != USDQ), rates, ["quote_asset"], "close_time", "_rate", ["last_id", "last_price"])
+    both = direct.select("*", F.lit(1).cast("decimal(20,8)").alias("rate"), F.lit(None).cast("timestamp_ntz").alias("rate_time")).unionByName(
+        found.select("*", F.col("_rate.last_price").alias("rate"), F.col("_rate.close_time").alias("rate_time")).drop("_rate"))
+    price = F.col("last_price").cast("double") * F.col("rate").cast("double")
+    return both.select("symbol", "close_time", "quote_asset", "last_price", "rate", "rate_time", price.alias("price_usdq"))

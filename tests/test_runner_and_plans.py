@@ -1,3 +1,5 @@
+import pytest
+
 from marketfeed.__main__ import jobs, main
 from marketfeed.operators.transforms import messages_to_history
 from marketfeed.schema import HISTORY_COLUMNS
@@ -19,3 +21,13 @@ def test_consumer_transform_is_one_narrow_stage(spark, small):
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_parameters_are_numbers_where_the_defaults_are():
+    from marketfeed.__main__ import parameters
+    from marketfeed.plans import models, streams
+
+    assert parameters(models.symbol_return_clusters, {"k": "6"}) == {"k": 6}
+    assert parameters(streams.stream_price_alerts, {"threshold": "7.5", "root": "5"}) == {"threshold": 7.5, "root": "5"}
+    with pytest.raises(ValueError, match="no parameter"):
+        parameters(models.symbol_return_clusters, {"clusters": "6"})
