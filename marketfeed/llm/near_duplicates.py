@@ -129,8 +129,9 @@ def stars(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np
 
 def candidates(prints: DataFrame, leaf: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between documents of a leaf whose tokens agree as far as similar sets' would."""
-    # 3.5 standard deviations below what sets at the threshold are expected to agree in.
-    least = TOKENS * threshold - 3.5 * (TOKENS * threshold * (1 - threshold)) ** 0.5
+    # 5 standard deviations below what sets at the threshold are expected to agree in, which one pair
+    # in 100,000 at the very threshold stays under.
+    least = TOKENS * threshold - 5 * (TOKENS * threshold * (1 - threshold)) ** 0.5
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups(batches, "leaf"):

@@ -117,17 +117,22 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     The distances compare a document with all documents of its language: letters, symbols, white
     space and other characters; and the language's function words in any case. A null text counts as
     empty and fails. A distance is null, and doesn't count against the document, if the text is too
-    short to judge or its language isn't given; that of words also if the language has no list.
+    short to judge; that of words also if the language isn't given or has no list. Documents without a
+    language are compared with the characters of all documents.
     """
     counts = materialize(text_counts(docs, key, text, lang))
     by_word = F.coalesce("_by_word", F.array().cast("array<long>"))
     added = counts.select("_lang", F.posexplode(F.concat("_by_class", by_word)).alias("_i", "_n"))
-    references = added.groupBy("_lang", "_i").agg(F.sum("_n").alias("_n")).groupBy("_lang").agg(
+    added = added.groupBy("_lang", "_i").agg(F.sum("_n").alias("_n"))
+    # The characters of all languages stand under the null one.
+    everyone = added.where("_i < 4").groupBy("_i").agg(F.sum("_n").alias("_n")).withColumn("_lang", F.lit(None).cast("string"))
+    references = added.where("_lang is not null").unionByName(everyone).groupBy("_lang").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_i", "_n"))), lambda x: x["_n"]).alias("_ref"))
     references = references.select("_lang", shares(F.slice("_ref", 1, 4)).alias("_q"), shares(F.filter("_ref", lambda n, i: i >= 4)).alias("_w"))
     without = F.transform("_w", lambda share, i: F.when(i == F.size("_w") - 1, 1.0).otherwise(0.0))
     references = references.withColumn("_most", MOST_WORD_SHARE * js_distance(without, F.col("_w")))
-    joined = counts.join(references, "_lang", "left").withColumns({
+    references = references.withColumnRenamed("_lang", "_of")
+    joined = counts.join(references, F.col("_lang").eqNullSafe(F.col("_of")), "left").withColumns({
         "_p": shares(F.col("_by_class")), "_v": shares(F.col("_by_word")),
     })
     judged = joined.select(

@@ -31,11 +31,11 @@ SHARD_BYTES = 2 << 20
 CROWD_BYTES = 16 << 20
 
 
-def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every string of ``size`` bytes."""
+def rolling_hashes(data: np.ndarray, size: int, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of every string of ``size`` bytes; another one with other random ``values`` of bytes."""
     power, inverse = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * power[:-1], out=sums[1:])
+    np.cumsum(values[data] * power[:-1], out=sums[1:])
     return mix((sums[size:] - sums[:-size]) * inverse[: len(data) - size + 1])
 
 
@@ -80,11 +80,11 @@ class EnhancedSuffixArray:
         key = np.zeros(n, np.uint64)
         for i in range(7):
             key = key << np.uint64(8) | np.where(left > i, data[i : n + i], 0).astype(np.uint64)
-        levels, width = [ranks(key << np.uint64(8) | np.minimum(left, 7).astype(np.uint64))], 7
+        levels, width = [ranks(key << np.uint64(8) | np.minimum(left, 7).astype(np.uint64)).astype(np.int32)], 7
         while width < sizes.max() and levels[-1].max() < n - 1:
             after = np.zeros(n, np.int64)
             after[: n - width] = np.where(left[: n - width] > width, levels[-1][width:] + 1, 0)
-            levels.append(ranks(levels[-1] * (n + 1) + after))
+            levels.append(ranks(levels[-1] * np.int64(n + 1) + after).astype(np.int32))
             width *= 2
         starts = np.flatnonzero(left >= length)
         self.order = starts[np.argsort(levels[-1][starts], kind="stable")]
@@ -230,17 +230,21 @@ def runs_in_groups(extent_texts: DataFrame, length: int) -> DataFrame:
 
 
 def runs_by_passage(extent_texts: DataFrame, length: int) -> DataFrame:
-    """The same for hashes with too many extents for one task: their passages are counted one by one."""
+    """The same for hashes with too many extents for one task: their passages are counted one by one.
+
+    Passages are equal if two independent 64-bit hashes of all their bytes are.
+    """
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for id_, start, data in zip(batch["id"], batch["start"], batch["data"]):
-                values = rolling_hashes(np.frombuffer(data, np.uint8), length).view(np.int64)
-                yield pd.DataFrame({"id": id_, "start": np.arange(start, start + len(values)), "passage": values})
+                chars = np.frombuffer(data, np.uint8)
+                values = [rolling_hashes(chars, length, v).view(np.int64) for v in (BYTE_VALUES, BYTE_VALUES[::-1])]
+                yield pd.DataFrame({"id": id_, "start": np.arange(start, start + len(values[0])), "passage": values[0], "check": values[1]})
 
-    passages = extent_texts.select("id", "start", "data").mapInPandas(hashes, "id long, start int, passage long")
-    repeated = passages.groupBy("passage").count().where("count > 1").select("passage")
-    return passages.join(repeated, "passage").select("id", "start", (F.col("start") + length).alias("end"))
+    passages = extent_texts.select("id", "start", "data").mapInPandas(hashes, "id long, start int, passage long, check long")
+    repeated = passages.groupBy("passage", "check").count().where("count > 1").select("passage", "check")
+    return passages.join(repeated, ["passage", "check"]).select("id", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
