@@ -9,18 +9,25 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketfeed.llm import decontamination, language, near_duplicates, packing, repeats
 from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
 
+def with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns and the whole row as ``_row``, safe from operators that add columns of its names."""
+    return docs.select(*columns, F.struct("*").alias("_row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that are clearly written in a known language; the others go."""
-    judged = language.identify_language(docs, language.learn_languages(docs))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    judged = language.identify_language(with_row(docs, "text"), language.learn_languages(docs))
+    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select("_row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -30,16 +37,25 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
 
 
+@F.pandas_udf(StringType())
+def whole_characters(data: pd.Series) -> pd.Series:
+    """Bytes as text, without those of characters that were cut."""
+    return data.map(lambda part: part.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents without passages of 400 bytes that the corpus repeats.
 
     A cut can go through a character, whose rest is dropped. Documents that lose all their text go.
     """
-    cut = repeats.remove_repeats(docs, 400)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
-    cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return cut.where((F.col("n_removed") == 0) | (F.trim("text") != "")).select(docs.columns)
+    cut = repeats.remove_repeats(with_row(docs, "doc_id", "text"), 400)
+    changed = F.col("n_removed") > 0
+    cut = cut.withColumn("text", F.when(changed, whole_characters(F.when(changed, F.col("kept")))).otherwise(F.col("text")))
+    cut = cut.where(~changed | (F.trim("text") != ""))
+    row = F.col("_row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("_row.n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(row.alias("_row")).select("_row.*")
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
