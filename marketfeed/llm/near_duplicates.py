@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.llm.components import connected_components
+from marketfeed.llm.memory import give_back_memory
 from marketfeed.llm.shingles import shingle_sets
 from marketfeed.workspace import materialize
 
@@ -173,6 +174,7 @@ def confirmed(docs: DataFrame, members: DataFrame, percent: int, key: str, text:
                 a, b = stars(group["id"].to_numpy(), *found)
                 if len(a):
                     yield pd.DataFrame({"a": a, "b": b})
+        give_back_memory()
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
     rows = members.hint("shuffle_hash").join(texts, "id").select("group", "id", "text")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketfeed.llm.memory import give_back_memory
+
 #: Tokens of documents that share an index.
 SHARD_TOKENS = 1 << 21
 #: A seed is looked up by so many of its tokens with the highest BM25 weight.
@@ -26,7 +28,7 @@ QUERY_TOKENS = 24
 #: BM25's saturation of repeated tokens, and how much a document's length counts.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Characters that are white space to str.split() alone.
 CONTROL = re.compile(r"[\x1c-\x1f]")
 ALNUM = frozenset("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
@@ -168,6 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     fields = docs.select(F.col(key)).schema.simpleString()[7:-1]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         words = WordTokenizer(tokenizer)
         sequences = TaskContext.get().partitionId() << 40
         keys, held, tokens = [], [], 0
@@ -199,6 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                 if tokens >= SHARD_TOKENS:
                     yield flush()
                     keys, held, tokens = [], [], 0
+                    give_back_memory()
         if held:
             yield flush()
 

@@ -31,6 +31,8 @@ GROUP_BYTES = 1 << 22
 LONGEST = 4
 #: Bits of the bitmap of frequent runs: 32 MB, which part about 100 million runs from others.
 BITS = 1 << 28
+#: Runs are counted by this many bits of their hash: BUCKET_BITS for the bucket, 32 for the place in it.
+BUCKET_BITS = 12
 #: Bits that one value of Spark's bitmap functions holds.
 CHUNK = 8 * 4096
 #: Text that is hashed at once, which fits a processor's cache.
@@ -87,7 +89,7 @@ class Runs:
                 shorter = self.inside[k - 1]
                 self.inside[k] &= shorter[: len(self.inside[k])] & shorter[1 : len(self.inside[k]) + 1]
             if k <= size:
-                bit = (self.hash[k] % np.uint64(BITS)).astype(np.int64)
+                bit = (self.hash[k] >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
                 self.inside[k] &= (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
     def distinct(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,19 +115,31 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
 
 
 def frequent_runs(texts: DataFrame, least: int, size: int, known: np.ndarray) -> np.ndarray:
-    """The bitmap with the runs of ``size`` words, too, that a language has ``least`` times or more."""
+    """The bitmap with the runs of ``size`` words, too, that a language has ``least`` times or more.
+
+    Hashes travel in buckets, as arrays of what tells them apart there, and are counted where their
+    bucket arrives.
+    """
     shorter = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in groups(batches):
             runs = Runs(group, lang)
             runs.keep(size - 1, shorter.value)
-            run, n = np.unique(runs.hash[size][runs.inside[size]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
-
-    runs = texts.mapInArrow(count, "run long, n int").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("run").bitwiseAND(F.lit(BITS - 1))
-    chunks = runs.groupBy(F.floor(bit / CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(CHUNK))).alias("bits"))
+            run, n = np.unique(runs.hash[size][runs.inside[size]] >> np.uint64(32 - BUCKET_BITS), return_counts=True)
+            bucket, place = (run >> np.uint64(32)).astype(np.int32), run.astype(np.uint32).view(np.int32)
+            first = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends = pa.array(np.append(first, len(run)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(bucket[first]), pa.ListArray.from_arrays(ends, pa.array(place)), pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32))),
+            ], ["bucket", "place", "n"])
+
+    held = texts.mapInArrow(count, "bucket int, place array<int>, n array<int>").repartition("bucket")
+    runs = held.select("bucket", F.explode(F.arrays_zip("place", "n")).alias("_r")).groupBy("bucket", "_r.place").agg(F.sum("_r.n").alias("n"))
+    run = F.shiftleft(F.col("bucket").cast("long"), 32) + F.pmod(F.col("place").cast("long"), F.lit(1 << 32))
+    bit = F.shiftright(run, 33 + BUCKET_BITS - BITS.bit_length())
+    chunks = runs.where(F.col("n") >= least).groupBy(F.floor(bit / CHUNK).cast("int").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.pmod(bit, F.lit(CHUNK))).alias("bits"))
     found, bitmap = chunks.toArrow(), known.reshape(-1, CHUNK // 8).copy()
     bitmap[found["chunk"].to_numpy()] |= np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, CHUNK // 8)
     return bitmap.ravel()

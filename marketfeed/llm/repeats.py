@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketfeed.llm.memory import give_back_memory
 from marketfeed.llm.shingles import BYTE_VALUES, mix, powers
 from marketfeed.workspace import materialize
 
@@ -220,10 +221,13 @@ def runs_in_groups(extent_texts: DataFrame, length: int) -> DataFrame:
                 if size >= SHARD_BYTES and held[-1]["gram"].iloc[-1] != grams[a]:
                     yield search()
                     held, size = [], 0
+                    give_back_memory()
                 held.append(batch.iloc[a:b])
                 size += int(held[-1]["data"].str.len().sum())
         if held:
             yield search()
+        held.clear()
+        give_back_memory()
 
     ordered = extent_texts.repartition("gram").sortWithinPartitions("gram")
     return ordered.mapInPandas(find, "id long, start int, end int")
