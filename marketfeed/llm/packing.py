@@ -28,7 +28,7 @@ QUERY_TOKENS = 24
 #: BM25's saturation of repeated tokens, and how much a document's length counts.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Characters that are white space to str.split() alone.
 CONTROL = re.compile(r"[\x1c-\x1f]")
 ALNUM = frozenset("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
@@ -205,6 +205,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                     give_back_memory()
         if held:
             yield flush()
+        words, keys, held = None, [], []
+        give_back_memory()
 
     schema = f"{fields}, start: long, length: long, doc_tokens: long, sequence_id: long, offset: long, ids: binary"
     return docs.select(key, text).mapInArrow(pack, f"struct<{schema}>")
