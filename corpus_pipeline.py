@@ -7,6 +7,7 @@ work of one stage at most.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pandas as pd
@@ -19,6 +20,10 @@ from marketfeed.sources.tables import read_table
 from marketfeed.workspace import new_run_folder
 
 
+#: Documents in a batch for Python.
+BATCH_ROWS = 1000
+
+
 def with_row(docs: DataFrame, *columns: str) -> DataFrame:
     """The named columns and the whole row as ``_row``, safe from operators that add columns of its names."""
     return docs.select(*columns, F.struct("*").alias("_row"))
@@ -68,12 +73,23 @@ def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def in_small_batches(stage):
+    """The stage, with fewer rows handed to Python at a time: the default counts on short rows, and texts are long."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, tables)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", known_language),
-    ("near_duplicates", one_of_each),
-    ("repeated_passages", without_repeats),
-    ("benchmark", not_in_benchmark),
-    ("packing", packed),
+    ("language", in_small_batches(known_language)),
+    ("near_duplicates", in_small_batches(one_of_each)),
+    ("repeated_passages", in_small_batches(without_repeats)),
+    ("benchmark", in_small_batches(not_in_benchmark)),
+    ("packing", in_small_batches(packed)),
 ]
 
 
