@@ -99,3 +99,56 @@ def merge_candidates(history: DataFrame, topic_rows: DataFrame) -> DataFrame:
     return best.select(
         *[F.col(c) if c in ("symbol", "close_time") else F.col(f"_b.{c}").alias(c) for c in HISTORY_COLUMNS]
     )
+
+
+#: Columns that can be restored: all but what names a row, and the trend, which follows from the change.
+REPAIRABLE = [c for c in HISTORY_COLUMNS if c not in ("symbol", "close_time", "trend")]
+
+
+def _missing(*columns: str) -> Column:
+    """How many of the columns are NULL."""
+    return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+
+
+def fill_from_donors(history: DataFrame, donors: DataFrame) -> DataFrame:
+    """Fill NULLs with the one value that all donors of a row agree on.
+
+    Donors have the row's close time and its symbol in canonical spelling.  Only rows
+    with a gap are looked up, and only donors of such rows are aggregated.
+    """
+    key = ["_symbol", "close_time"]
+    named = lambda df: df.withColumn("_symbol", normalize_symbol(F.col("symbol")))
+    open_ = (_missing(*REPAIRABLE) > 0) & F.col("close_time").isNotNull()
+    damaged = named(history.where(open_))
+    wanted = named(donors).join(damaged.select(*key).distinct(), key, "left_semi")
+    agreed = wanted.groupBy(*key).agg(*[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in REPAIRABLE])
+    filled = damaged.join(agreed, key, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in REPAIRABLE})
+    return history.where(~open_).unionByName(filled.select(*history.columns))
+
+
+def fill_from_row(history: DataFrame) -> DataFrame:
+    """Fill the one NULL among prices and change, or among trade ids and count, that the others determine.
+
+    A trade id of -1 stands for a day without trades: both ids are -1 and the count is 0.
+    """
+    price, whole = history.schema["last_price"].dataType.simpleString(), "decimal(20,0)"
+    last, open_, change = (F.col(c) for c in ("last_price", "open_price", "price_change"))
+    first_id, last_id, count = (F.col(c).cast(whole) for c in ("first_id", "last_id", "count"))
+    idle = F.coalesce(first_id == -1, F.lit(False)) | F.coalesce(last_id == -1, F.lit(False))
+    one_price = _missing("last_price", "open_price", "price_change") == 1
+    one_id = _missing("first_id", "last_id", "count") == 1
+    found = {"last_price": open_ + change, "open_price": last - change, "price_change": last - open_}
+    ids = {"first_id": (-1, last_id - count + 1), "last_id": (-1, first_id + count - 1), "count": (0, last_id - first_id + 1)}
+    return history.withColumns(
+        {c: F.coalesce(c, F.when(one_price, value.try_cast(price))) for c, value in found.items()}
+        | {c: F.coalesce(c, F.when(one_id, F.when(idle, F.lit(none)).otherwise(value.try_cast("bigint")))) for c, (none, value) in ids.items()})
+
+
+def repair(history: DataFrame, donors: DataFrame) -> DataFrame:
+    """Restore NULL columns from ``donors`` or the row itself, and set the trend by the change.
+
+    ``repaired`` counts the columns of a row that went from NULL to a value.
+    """
+    counted = history.select(*HISTORY_COLUMNS, _missing(*REPAIRABLE).alias("repaired"))
+    filled = fill_from_row(fill_from_donors(counted, donors))
+    return filled.withColumns({"trend": trend_flag(F.col("price_change")), "repaired": F.col("repaired") - _missing(*REPAIRABLE)})

@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream, file by file.
+
+    A file source takes folders only, so a table that is a single file is picked from its folder by name.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one split per core before per-record parsing.
 
