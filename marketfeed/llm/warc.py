@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A member that inflates to nothing. It stands where Spark's text writer puts its line ends.
 EMPTY_MEMBER = bytes.fromhex("1f8b080000000000000303000000000000000000")
 READ_SCHEMA = ("id long, url string, record_type string, refers_to long, payload_digest string, "
-               "payload_bytes long, payload binary")
+               "payload_bytes long, payload binary, record_id string")
+#: The record ID of a page that ``write_archives`` wrote.
+PAGE_ID = re.compile(r"<urn:page:(-?\d+)>")
 BLOCK = 1 << 16
 
 
@@ -57,12 +60,13 @@ def gzip_member(data: bytes) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", html: str = "html",
-                   date: str = "1970-01-01T00:00:00Z") -> None:
+                   date: str = "1970-01-01T00:00:00Z", records_per_file: int = 20_000) -> None:
     """Write one record per row into the files of ``folder``, which must not exist yet.
 
     The payload is the html in UTF-8, a null one empty. Of rows with equal payloads, that with the
     largest id is the response and the others revisit it. Ids are integers without repeats. A null
-    URL leaves out its header line.
+    URL leaves out its header line. A file takes ``records_per_file`` records at most, as readers
+    hold a file at a time.
     """
     pages = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"),
                          F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
@@ -80,7 +84,8 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
     # The text writer puts out a string's bytes as they are, and these line ends.
     lines = pages.select(members("id", "url", "payload", "refers_to").cast("string").alias("value"))
-    lines.write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(folder)
+    writer = lines.write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+    writer.option("maxRecordsPerFile", records_per_file).text(folder)
 
 
 class Members:
@@ -125,43 +130,67 @@ class Members:
         return self.take(end + 4)
 
 
+def header_fields(lines: list[str]) -> dict[str, str]:
+    """Header lines by their name in lower case."""
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+
+
+def page_number(record_id: str | None) -> int | None:
+    match = PAGE_ID.fullmatch(record_id or "")
+    return int(match[1]) if match else None
+
+
 def read_records(blocks: Iterable[bytes]) -> Iterator[tuple]:
-    """The records of one archive in order, as in READ_SCHEMA; a wrong digest or frame raises."""
+    """The records of one archive in order, as in READ_SCHEMA; a wrong digest or frame raises.
+
+    SHA-1 digests are verified where a record has them. That of a chunked payload is not, as crawlers
+    differ in whether it covers the chunks' frames.
+    """
     stream = Members(blocks)
     while (head := stream.header()) is not None:
-        first, *lines = head.decode("utf-8", "surrogatepass").rstrip("\r\n").split("\r\n")
+        first, *lines = head.decode("utf-8", "replace").rstrip("\r\n").split("\r\n")
         if not first.startswith("WARC/"):
             raise ValueError(f"not a WARC record: {first[:40]!r}")
-        fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
+        fields = header_fields(lines)
         body = stream.take(int(fields["content-length"]))
         if stream.take(4) != b"\r\n\r\n":
             raise ValueError("a record's length doesn't fit its header")
-        http, _, payload = body.partition(b"\r\n\r\n")
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
+        http, payload = {}, body
+        if fields.get("content-type", "").startswith("application/http"):
+            top, _, payload = body.partition(b"\r\n\r\n")
+            http = header_fields(top.decode("latin-1").split("\r\n")[1:])
         revisit = fields["warc-type"] == "revisit"
-        if "sha1:" + payload_digest(body) != fields["warc-block-digest"] or not revisit and payload_digest(payload) != digest:
+        stated = fields.get("warc-payload-digest", "")
+        checks = [(fields.get("warc-block-digest", ""), body)]
+        if not revisit and "transfer-encoding" not in http:
+            checks.append((stated, payload))
+        if any(digest.startswith("sha1:") and digest[5:] != payload_digest(data) for digest, data in checks):
             raise ValueError(f"{fields['warc-record-id']}: the digest differs")
-        size = next(int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-        number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
-        yield (number("warc-record-id"), fields.get("warc-target-uri"), fields["warc-type"], number("warc-refers-to"),
-               digest, size, None if revisit else payload)
+        length = http.get("content-length", "")
+        size = len(payload) if not revisit else int(length) if length.isdigit() else None
+        digest = stated.removeprefix("sha1:") or (None if revisit else payload_digest(payload))
+        yield (page_number(fields["warc-record-id"]), fields.get("warc-target-uri"), fields["warc-type"],
+               page_number(fields.get("warc-refers-to")), digest, size, None if revisit else payload, fields["warc-record-id"])
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a folder's archives: READ_SCHEMA; a revisit's payload is null.
 
     ``payload_digest`` and ``payload_bytes`` are those of the full payload also for a revisit.
+    Archives of other writers can be read too: ``record_id`` names every record, and ``id`` and
+    ``refers_to`` are null unless ``write_archives`` wrote it. The payload of a record that is no
+    HTTP message is its whole block.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in READ_SCHEMA.split(", ")]
-        types = {"id": "int64", "refers_to": "Int64", "payload_bytes": "int64"}
+        types = {"id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"}
         for batch in batches:
             for content in batch["content"]:
                 rows, held = [], 0
                 for row in read_records(content[i : i + BLOCK] for i in range(0, len(content), BLOCK)):
                     rows.append(row)
-                    held += row[5]
+                    held += len(row[6] or b"")
                     if held > 1 << 24:
                         yield pd.DataFrame(rows, columns=names).astype(types)
                         rows, held = [], 0

@@ -46,3 +46,35 @@ def test_reads_blocks_of_any_size_and_finds_damage():
     changed = record(1, "u", b"payload", None, "d").replace(b"payload\r\n", b"Payload\r\n")
     with pytest.raises(ValueError, match="digest"):
         list(read_records([gzip_member(changed)]))
+
+
+def test_archives_are_cut(spark, tmp_path):
+    write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/warc", records_per_file=3)
+    assert len(list(tmp_path.glob("warc/part-*"))) == 3
+    assert read_archives(spark, f"{tmp_path}/warc").count() == len(PAGES)
+
+
+def test_records_of_other_writers(spark, tmp_path):
+    """Records as crawlers write them, made up for the test."""
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n"
+    plain = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\nhello"
+    records = [
+        ("warcinfo", "application/warc-fields", "", b"software: x\r\n"),
+        ("request", "application/http; msgtype=request", "", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", "application/http;msgtype=response", f"WARC-Payload-Digest:sha1:{payload_digest(b'hi')}\r\n", chunked),
+        ("response", "application/http", f"WARC-Payload-Digest: sha1:{payload_digest(b'hello')}\r\nWARC-Target-URI: http://a/\r\n", plain),
+        ("revisit", "application/http", "WARC-Refers-To: <urn:uuid:3>\r\n", b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+        ("resource", "text/plain", "", b""),
+    ]
+    data = b"".join(gzip_member(
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Type: {type_}\r\n{more}Content-Length: {len(body)}\r\n\r\n".encode()
+        + body + b"\r\n\r\n") for i, (kind, type_, more, body) in enumerate(records))
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    got = {r.record_id: r for r in read_archives(spark, str(tmp_path)).collect()}
+    assert [got[f"<urn:uuid:{i}>"].record_type for i in range(6)] == [r[0] for r in records]
+    assert all(r.id is None and r.refers_to is None for r in got.values())
+    assert [got[f"<urn:uuid:{i}>"].payload for i in (0, 3, 4, 5)] == [b"software: x\r\n", b"hello", None, b""]
+    assert got["<urn:uuid:3>"].url == "http://a/"
+    with pytest.raises(ValueError, match="digest"):
+        list(read_records([gzip_member(b"".join([
+            b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Block-Digest: sha1:A\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"]))]))
