@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marketfeed.plans import approx, capture, feed, graph, history, ingest, market, models, returns, streams, topic, upkeep
+from marketfeed.plans import approx, capture, feed, graph, history, ingest, market, models, portfolio, returns, streams, topic, upkeep
 
-_MODULES = (capture, feed, ingest, upkeep, topic, market, returns, history, streams, approx, graph, models)
+_MODULES = (capture, feed, ingest, upkeep, topic, market, returns, history, streams, approx, graph, models, portfolio)
 
 
 def jobs() -> dict:
