@@ -15,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketfeed.workspace import materialize
+
 #: Words are runs of 0-9, letters in lower case, and characters beyond ASCII.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 #: Words of documents whose suffixes are sorted together.
@@ -131,7 +133,10 @@ def passage_finder(tests: Broadcast):
 
 def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add ``_found``, what passages of ``window`` words each document holds, one part of the benchmark after the other."""
+    """Add ``_found``, what passages of ``window`` words each document holds, one part of the benchmark after the other.
+
+    What a part has found is written before the next one is sent out, so tasks hold one part at a time.
+    """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BENCHMARK_BYTES
@@ -141,6 +146,9 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         tests = spark.sparkContext.broadcast(BenchmarkSuffixes([(r[0], r[1]) for r in rows], window))
         docs = docs.withColumn("_found", passage_finder(tests)(F.col(text).cast("binary"), "_found"))
+        if part < parts - 1:
+            docs = materialize(docs)
+            tests.destroy()
     return docs
 
 
