@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,20 +86,31 @@ def market_return_factors(spark: SparkSession, tables: str, factors: int = 3) ->
     """The common factors behind the pairs' daily returns: principal components of the scaled returns.
 
     ``share`` is the part of all variance that a factor explains, ``loading`` a pair's correlation
-    with it.  The days' observations stay distributed; the driver decomposes the pairs'
-    covariance, so memory grows with the square of the number of pairs.
+    with it.  The factors are found as series over days, from the products of the days' returns summed
+    over all pairs.  So the driver decomposes a matrix of days by days, however many pairs there are.
     """
-    scaled = materialize(scaled_returns(materialize(gap_filled_daily_close(spark, tables))))
-    symbols = sorted(r.symbol for r in scaled.select("symbol").distinct().collect())
-    rows = []
-    if symbols:
-        series = F.transform(F.sort_array(F.collect_list(F.struct("symbol", "z"))), lambda s: s["z"])
-        vectors = scaled.groupBy("day").agg(array_to_vector(series).alias("returns"))
-        model = PCA(k=min(factors, len(symbols)), inputCol="returns").fit(vectors)
-        for i, share in enumerate(model.explainedVariance.toArray().tolist()):
-            if share > LEAST_SHARE:
-                loadings = model.pc.toArray()[:, i] * (share * len(symbols)) ** 0.5
-                size = abs(loadings)
-                lead = loadings[(size >= size.max() - SAME_LOADING).argmax()]
-                rows += [(i + 1, s, share, x) for s, x in zip(symbols, (loadings if lead > 0 else -loadings).tolist())]
-    return spark.createDataFrame(rows, "factor int, symbol string, share double, loading double")
+    return common_factors(materialize(scaled_returns(materialize(gap_filled_daily_close(spark, tables)))), factors)
+
+
+def common_factors(scaled: DataFrame, factors: int) -> DataFrame:
+    """(factor, symbol, share, loading) of scaled returns (day, symbol, z) that have every day for every symbol."""
+    series = F.transform(F.sort_array(F.collect_list(F.struct("day", "z"))), lambda d: d["z"])
+    pairs = materialize(scaled.groupBy("symbol").agg(series.alias("z")))
+    out = "factor int, symbol string, share double, loading double"
+    if pairs.isEmpty():
+        return scaled.sparkSession.createDataFrame([], out)
+    vectors = MLUtils.convertVectorColumnsFromML(pairs.select(array_to_vector("z").alias("z")), "z")
+    products = RowMatrix(vectors).computeGramianMatrix().toArray()
+    variances, days = np.linalg.eigh(products)
+    shares = variances[::-1] / products.trace()
+    found = [(i + 1, share, days[:, -1 - i].tolist()) for i, share in enumerate(shares[:factors].tolist()) if share > LEAST_SHARE]
+    # The factors' series have length 1, the pairs' the square root of the number of days.
+    products = F.zip_with("z", "series", lambda z, x: z * x)
+    loading = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / len(days) ** 0.5
+    known = F.broadcast(scaled.sparkSession.createDataFrame(found, "factor int, share double, series array<double>"))
+    loadings = materialize(pairs.crossJoin(known).select("factor", "symbol", "share", loading.alias("loading")))
+    size = F.abs("loading")
+    largest = loadings.groupBy("factor").agg(F.max(size).alias("_largest"))
+    leads = loadings.join(F.broadcast(largest), "factor").where(size >= F.col("_largest") - SAME_LOADING)
+    signs = leads.groupBy("factor").agg(F.signum(F.min_by("loading", "symbol")).alias("_sign"))
+    return loadings.join(F.broadcast(signs), "factor").select("factor", "symbol", "share", (F.col("_sign") * F.col("loading")).alias("loading"))

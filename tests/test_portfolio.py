@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from marketfeed.plans.market import gap_filled_daily_close
-from marketfeed.plans.portfolio import market_return_factors, momentum_portfolio_backtest, scaled_returns
+from marketfeed.plans.portfolio import common_factors, market_return_factors, momentum_portfolio_backtest, scaled_returns
 from marketfeed.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def test_a_single_day_has_no_returns(spark):
     closes = spark.sql("select 'A' symbol, date'2025-01-01' day, cast(1 as decimal(20,8)) close_price")
     assert scaled_returns(closes).collect() == []
     assert scaled_returns(closes.where("false")).collect() == []
+
+
+def test_factors_of_more_pairs_than_a_matrix_of_pairs_could_hold(spark):
+    """Made up for the test: 70,000 pairs over 3 days, half of which mirror the other half."""
+    turn = 2 * np.pi / 3
+    rows = spark.range(70_000).selectExpr("concat('P', lpad(id, 5, '0')) symbol", "if(id % 2 = 0, 1, -1) side", "explode(array(0, 1, 2)) i")
+    scaled = rows.selectExpr("date_add(date'2025-01-01', i) day", "symbol", f"side * sqrt(2D) * cos({turn}D * i) z")
+    got = common_factors(scaled, 3).toPandas().sort_values("symbol")
+    assert len(got) == 70_000 and set(got.factor) == {1}
+    assert np.allclose(got.share, 1) and np.allclose(got.loading, np.tile([1, -1], 35_000))
