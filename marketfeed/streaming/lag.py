@@ -2,9 +2,10 @@
 
 A record raises an alert for a group if the group's lag there is above the
 threshold and wasn't at the record before.  Within a micro-batch the records of a
-partition form runs of successive offsets.  Only a run's first and last record
-can have a neighbour in another batch, so they wait in a small state table until it
-comes.  Each batch reads the state that the one before it left and writes its own,
+partition form runs of successive offsets, cut at every BLOCK offsets so that a long
+partition is spread over many tasks.  Only a run's first and last record can have a
+neighbour in another run.  Those whose neighbour is not in the batch wait in a small
+state table until it comes.  Each batch reads the state that the one before it left and writes its own,
 so the alerts don't depend on how the stream is cut or in which order files are read,
 and a repeated batch replaces its own alerts.
 """
@@ -20,27 +21,38 @@ from marketfeed.operators.asof import latest_before
 from marketfeed.workspace import materialize
 
 KEY = ["consumer_group", "topic", "partition"]
+#: Successive offsets of a partition that are compared together.
+BLOCK = 10_000
+#: Tasks for the records of each split that a batch is read in.
+TASKS_PER_SPLIT = 8
 ALERT_COLUMNS = [*KEY, "offset", "timestamp", "committed", "lag"]
 
 
-def lag_at_records(records: DataFrame, commits: DataFrame, groups: list[str], threshold: int) -> DataFrame:
+def tasks_for(records: DataFrame) -> int:
+    """How many tasks compare a batch's records, so that a larger batch has more of them, not larger ones."""
+    return max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_SPLIT * records.rdd.getNumPartitions())
+
+
+def lag_at_records(records: DataFrame, commits: DataFrame, groups: list[str], threshold: int, tasks: int | None = None) -> DataFrame:
     """For every record and consumer group: what was committed by then, the lag, and whether it is ``above`` the threshold."""
     asked = records.withColumn("consumer_group", F.explode(F.array(*map(F.lit, groups)).cast("array<string>")))
     facts = commits.select(*KEY, F.col("committed_at").alias("timestamp"), "committed_offset")
-    found = latest_before(asked, facts, KEY, "timestamp", "_commit", ["committed_offset"])
+    found = latest_before(asked, facts, KEY, "timestamp", "_commit", ["committed_offset"], tasks)
     committed = F.coalesce("_commit.committed_offset", F.lit(0)).cast("long")
     lag = found.select(*KEY, "offset", "timestamp", committed.alias("committed"), (F.col("offset") + 1 - committed).alias("lag"))
     return lag.withColumn("above", F.col("lag") > threshold)
 
 
-def batch_alerts(lags: DataFrame, waiting: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def batch_alerts(lags: DataFrame, waiting: DataFrame | None, tasks: int) -> tuple[DataFrame, DataFrame]:
     """(alerts, run ends that wait for a neighbour) of one micro-batch and the ends that waited before it."""
-    along = Window.partitionBy(*KEY).orderBy("offset")
-    lags = materialize(lags.dropDuplicates([*KEY, "offset"]).withColumns({
+    block = [*KEY, "_block"]
+    along = Window.partitionBy(*block).orderBy("offset")
+    lags = lags.withColumn("_block", F.floor(F.col("offset") / BLOCK)).repartition(tasks, *block)
+    lags = materialize(lags.dropDuplicates([*block, "offset"]).withColumns({
         "_first": F.coalesce(F.lag("offset").over(along) < F.col("offset") - 1, F.lit(True)),
         "_last": F.coalesce(F.lead("offset").over(along) > F.col("offset") + 1, F.lit(True)),
         "_before": F.lag("above").over(along),
-    }))
+    }).drop("_block"))
     inside = lags.where("above and not _first and not _before")
     ends = lags.where("_first").withColumn("is_last", F.lit(False)).unionByName(lags.where("_last").withColumn("is_last", F.lit(True)))
     ends = ends.drop("_first", "_last", "_before")
@@ -64,7 +76,8 @@ def write_alerts(commits: DataFrame, groups: list[str], threshold: int, root: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = os.path.join(root, "waiting")
         waiting = batch.sparkSession.read.parquet(os.path.join(state, f"batch_id={batch_id - 1}")) if batch_id else None
-        alerts, open_ = batch_alerts(lag_at_records(batch, commits, groups, threshold), waiting)
+        tasks = tasks_for(batch)
+        alerts, open_ = batch_alerts(lag_at_records(batch, commits, groups, threshold, tasks), waiting, tasks)
         alerts.write.mode("overwrite").parquet(os.path.join(root, "alerts", f"batch_id={batch_id}"))
         open_.write.mode("overwrite").parquet(os.path.join(state, f"batch_id={batch_id}"))
 
