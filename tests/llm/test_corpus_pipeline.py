@@ -44,6 +44,12 @@ def test_repeated_passages_leave_whole_characters(spark):
     assert rows == {1: ("�ab�", 4), 3: ("own", 3), 4: (None, None)}
 
 
+def test_repeated_passages_are_cut_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "own", 3)], "doc_id long, text string, n_chars long")
+    corpus_pipeline.without_repeats(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_contaminated_documents_go(spark, small):
     item = spark.read.parquet(f"{small}/benchmark.parquet").first().text
     docs = spark.createDataFrame([(1, f"before {item} after"), (2, "clean"), (3, None)], "doc_id long, text string")
